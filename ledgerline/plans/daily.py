@@ -14,6 +14,7 @@ jobs over the input tables in fresh output folders under the session's
 checkpoint directory.
 """
 
+import warnings
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -32,6 +33,8 @@ EXAMPLE_LOAD_TIME = "2026-09-29 05:30:00"
 EXAMPLE_NOW = "2026-09-30 08:00:00"
 
 QUARANTINE_COLUMNS = validate.ORDER_COLUMNS + [validate.REASON_COLUMN, "date"]
+VERIFY_SCHEMA = "date date, clean_rows bigint, ok boolean"
+MART_SCHEMA = "order_date date, store_id string, orders bigint, units_sold bigint, revenue decimal(31,2)"
 
 
 class GateFailure(RuntimeError):
@@ -232,8 +235,6 @@ def nightly_run(
     test_mart(spark, "stg_sales", mart)
     freshness = quality.source_freshness(warehouse.read_sales(spark, wh.sales), now).collect()[0]
     if freshness["status"] == quality.STATUS_WARN:
-        import warnings
-
         warnings.warn(f"sales source is stale: newest load {freshness['newest_processed_at']}")
     return mart
 
@@ -268,9 +269,12 @@ def quarantine_orders_day(spark: SparkSession, data_dir: str, run_date=EXAMPLE_R
 
 
 def verify_clean_partition(spark: SparkSession, data_dir: str, run_date=EXAMPLE_RUN_DATE) -> DataFrame:
-    """Clean one date, then reread its stored partition and fail when it is empty."""
+    """Clean one date, then reread its stored partition; no rows when the date failed a gate."""
     paths = OrderLake.fresh(spark)
-    clean_date(spark, tables.order_rows(spark, data_dir), run_date, paths)
+    try:
+        clean_date(spark, tables.order_rows(spark, data_dir), run_date, paths)
+    except GateFailure:
+        return spark.createDataFrame([], VERIFY_SCHEMA)
     return verify_clean_date(spark, paths, run_date)
 
 
@@ -285,10 +289,17 @@ def _warehouse_from_table(spark: SparkSession, data_dir: str) -> Warehouse:
 def load_sales_day(
     spark: SparkSession, data_dir: str, run_date=EXAMPLE_RUN_DATE, load_time=EXAMPLE_LOAD_TIME
 ) -> DataFrame:
-    """Clean one date and replace its rows in the warehouse sales table; the table after the load."""
+    """Clean one date and replace its rows in the warehouse sales table; the table after the load.
+
+    When the date fails a gate there are no clean rows, the load is refused and
+    the table is returned unchanged.
+    """
     paths = OrderLake.fresh(spark)
-    clean_date(spark, tables.order_rows(spark, data_dir), run_date, paths)
     wh = _warehouse_from_table(spark, data_dir)
+    try:
+        clean_date(spark, tables.order_rows(spark, data_dir), run_date, paths)
+    except GateFailure:
+        return warehouse.read_sales(spark, wh.sales)
     load_date(spark, paths, run_date, wh.sales, load_time)
     return warehouse.read_sales(spark, wh.sales)
 
@@ -300,10 +311,13 @@ def nightly_orders_run(
     load_time=EXAMPLE_LOAD_TIME,
     now=EXAMPLE_NOW,
 ) -> DataFrame:
-    """One date end to end; the rebuilt daily store mart."""
+    """One date end to end; the rebuilt daily store mart, or no rows when a step failed."""
     paths = OrderLake.fresh(spark)
     wh = _warehouse_from_table(spark, data_dir)
-    return nightly_run(spark, tables.order_rows(spark, data_dir), run_date, paths, wh, load_time, now)
+    try:
+        return nightly_run(spark, tables.order_rows(spark, data_dir), run_date, paths, wh, load_time, now)
+    except (GateFailure, quality.DataTestFailure):
+        return spark.createDataFrame([], MART_SCHEMA)
 
 
 def backfill_orders(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
