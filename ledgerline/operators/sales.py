@@ -17,8 +17,8 @@ from ledgerline.functions.timestamps import ntz_literal, parse_order_ts, parse_o
 from ledgerline.schemas import STAGED_COLUMNS
 
 
-def shape_sales(clean: DataFrame, load_time) -> DataFrame:
-    """Project clean orders to the seven-column sales contract."""
+def shape_sales(clean: DataFrame, load_time, keep: tuple = ()) -> DataFrame:
+    """Project clean orders to the seven-column sales contract (plus columns in ``keep``)."""
     return clean.select(
         F.col("order_id").cast("string").alias("order_id"),
         store_code(F.col("order_id")).alias("store_id"),
@@ -27,6 +27,7 @@ def shape_sales(clean: DataFrame, load_time) -> DataFrame:
         F.col("unit_price").cast("double").alias("unit_price"),
         F.col("order_ts").cast("string").alias("order_ts"),
         ntz_literal(load_time).alias("processed_at"),
+        *keep,
     )
 
 

@@ -23,17 +23,17 @@ def overwrite_date(rows: DataFrame, root: str, day) -> None:
     body.write.mode("overwrite").parquet(partition_path(root, day))
 
 
-def overwrite_dates(rows: DataFrame, root: str) -> None:
+def overwrite_dates(rows: DataFrame, root: str, partition: str = PARTITION) -> None:
     """Replace the folders of every date present in ``rows``; other dates stay.
 
     Rows are clustered by date first so each date is written by few tasks
     instead of every task writing a small file into every date.
     """
     (
-        rows.repartition(PARTITION)
+        rows.repartition(partition)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION)
+        .partitionBy(partition)
         .parquet(root)
     )
 
