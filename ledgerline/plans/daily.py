@@ -129,8 +129,14 @@ def backfill(
     are left untouched and reported in the returned verdict rows.
     """
     dates = calendar_dates.select(F.col("run_date").alias("date")).distinct()
-    in_range = rows.join(dates.withColumnRenamed("date", "folder_date"), "folder_date", "left_semi")
-    tagged = validate.tagged_orders(in_range).persist(StorageLevel.MEMORY_AND_DISK)
+    span = dates.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).collect()[0]
+    # The range bounds reach the scan as pushed filters (and prune date
+    # partitions of a partitioned source); the semi join keeps calendar dates only.
+    bounded = rows.where(F.col("folder_date").between(F.lit(span["lo"]), F.lit(span["hi"])))
+    in_range = bounded.join(dates.withColumnRenamed("date", "folder_date"), "folder_date", "left_semi")
+    # A range can be most of the feed, so the tagged rows go to executor disk
+    # rather than memory; a lost block is recomputed from the scan.
+    tagged = validate.tagged_orders(in_range).persist(StorageLevel.DISK_ONLY)
     try:
         counts = audit_ops.audit_by_date(tagged)
         verdicts = dates.join(counts, "date", "left").select(

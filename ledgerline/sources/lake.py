@@ -26,11 +26,13 @@ def overwrite_date(rows: DataFrame, root: str, day) -> None:
 def overwrite_dates(rows: DataFrame, root: str, partition: str = PARTITION) -> None:
     """Replace the folders of every date present in ``rows``; other dates stay.
 
-    Rows are clustered by date first so each date is written by few tasks
-    instead of every task writing a small file into every date.
+    Rows are clustered by date with a rebalance, so each date is written by
+    few tasks instead of every task writing a small file into every date, and
+    adaptive execution splits a date holding a large share of the rows across
+    several tasks instead of one.
     """
     (
-        rows.repartition(partition)
+        rows.hint("rebalance", partition)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)

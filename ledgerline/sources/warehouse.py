@@ -80,14 +80,14 @@ def _insert_partitions(spark: SparkSession, rows: DataFrame, table: str) -> None
     previous = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
     try:
-        staged.select(*columns).repartition(EVENT_DATE).write.insertInto(table, overwrite=True)
+        staged.select(*columns).hint("rebalance", EVENT_DATE).write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set(key, previous)
 
 
 def load_sales_rows(spark: SparkSession, table: str, rows: DataFrame) -> None:
     """Append sales rows to their event-date partitions (bulk initial load)."""
-    with_event_date(rows).select(*spark.table(table).columns).repartition(EVENT_DATE).write.insertInto(table)
+    with_event_date(rows).select(*spark.table(table).columns).hint("rebalance", EVENT_DATE).write.insertInto(table)
 
 
 def replace_order_date(spark: SparkSession, table: str, batch: DataFrame, day) -> None:
