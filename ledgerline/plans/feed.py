@@ -117,7 +117,7 @@ GROUP BY order_id HAVING count(DISTINCT folder_date) >= 2
 """
 
 REPEATED_ORDER_IDS_SQL = f"""
-SELECT date, order_id, sum(n) AS valid_rows, count(*) AS versions, count(*) > 1 AS conflicting
+SELECT date, order_id, CAST(sum(n) AS BIGINT) AS valid_rows, count(*) AS versions, count(*) > 1 AS conflicting
 FROM (SELECT date, order_id, count(*) AS n FROM ({VALID_ORDERS_SQL}) AS v
       GROUP BY ALL_COLUMNS_PLACEHOLDER) AS versions
 GROUP BY date, order_id HAVING sum(n) >= 2
@@ -139,7 +139,7 @@ FROM order_rows GROUP BY 1
 """
 
 CLEAN_REVENUE_BY_PRODUCT_SQL = f"""
-SELECT product_id, count(*) AS orders, sum(quantity) AS units, sum(amount) AS revenue
+SELECT product_id, count(*) AS orders, CAST(sum(quantity) AS BIGINT) AS units, sum(amount) AS revenue
 FROM ({DEDUP_VALID_ORDERS_SQL}) AS c GROUP BY product_id
 """
 

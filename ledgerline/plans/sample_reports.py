@@ -9,14 +9,14 @@ _PRICE_SQL = "CAST(CAST(unit_price AS VARCHAR) AS DECIMAL(10,2))"
 _AMOUNT_SQL = "CAST(CAST(line_amount AS VARCHAR) AS DECIMAL(20,2))"
 
 SAMPLE_DAILY_STORE_SALES_SQL = f"""
-SELECT order_date, store_id, count(DISTINCT order_id) AS orders, sum(quantity) AS units_sold,
+SELECT order_date, store_id, count(DISTINCT order_id) AS orders, CAST(sum(quantity) AS BIGINT) AS units_sold,
        CAST(sum(quantity * {_PRICE_SQL}) AS DECIMAL(31,2)) AS revenue
 FROM sample_sales GROUP BY order_date, store_id
 """
 
 SAMPLE_HOURLY_SALES_SQL = f"""
 SELECT date_trunc('hour', ordered_at) AS hour, count(*) AS lines, count(DISTINCT order_id) AS orders,
-       sum(quantity) AS units, CAST(sum({_AMOUNT_SQL}) AS DECIMAL(31,2)) AS revenue
+       CAST(sum(quantity) AS BIGINT) AS units, CAST(sum({_AMOUNT_SQL}) AS DECIMAL(31,2)) AS revenue
 FROM sample_sales GROUP BY 1
 """
 

@@ -26,35 +26,35 @@ FROM warehouse_sales
 """
 
 DAILY_STORE_SALES_SQL = f"""
-SELECT order_date, store_id, count(DISTINCT order_id) AS orders, sum(quantity) AS units_sold,
+SELECT order_date, store_id, count(DISTINCT order_id) AS orders, CAST(sum(quantity) AS BIGINT) AS units_sold,
        CAST(sum(line_amount) AS DECIMAL(31,2)) AS revenue
 FROM ({STAGE_SALES_SQL}) AS s GROUP BY order_date, store_id
 """
 
 WEEKLY_STORE_SALES_SQL = f"""
 SELECT CAST(date_trunc('week', order_date) AS DATE) AS week_start, store_id, count(DISTINCT order_id) AS orders,
-       sum(quantity) AS units_sold, CAST(sum(line_amount) AS DECIMAL(31,2)) AS revenue
+       CAST(sum(quantity) AS BIGINT) AS units_sold, CAST(sum(line_amount) AS DECIMAL(31,2)) AS revenue
 FROM ({STAGE_SALES_SQL}) AS s GROUP BY 1, 2
 """
 
 PRODUCT_DAILY_SALES_SQL = f"""
-SELECT order_date, product_id, count(*) AS lines, sum(quantity) AS units_sold,
+SELECT order_date, product_id, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS units_sold,
        CAST(sum(line_amount) AS DECIMAL(31,2)) AS revenue
 FROM ({STAGE_SALES_SQL}) AS s GROUP BY 1, 2
 """
 
 STORE_SALES_ROLLUP_SQL = f"""
-SELECT store_id, false AS is_total, count(DISTINCT order_id) AS orders, sum(quantity) AS units_sold,
+SELECT store_id, false AS is_total, count(DISTINCT order_id) AS orders, CAST(sum(quantity) AS BIGINT) AS units_sold,
        CAST(sum(line_amount) AS DECIMAL(31,2)) AS revenue
 FROM ({STAGE_SALES_SQL}) AS s GROUP BY store_id
 UNION ALL
-SELECT NULL, true, count(DISTINCT order_id), sum(quantity), CAST(sum(line_amount) AS DECIMAL(31,2))
+SELECT NULL, true, count(DISTINCT order_id), CAST(sum(quantity) AS BIGINT), CAST(sum(line_amount) AS DECIMAL(31,2))
 FROM ({STAGE_SALES_SQL}) AS s
 """
 
 TOP_PRODUCTS_BY_UNITS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY units_sold DESC, product_id) AS INTEGER) AS rank, product_id, units_sold, revenue
-FROM (SELECT product_id, sum(quantity) AS units_sold, CAST(sum(line_amount) AS DECIMAL(31,2)) AS revenue
+FROM (SELECT product_id, CAST(sum(quantity) AS BIGINT) AS units_sold, CAST(sum(line_amount) AS DECIMAL(31,2)) AS revenue
       FROM ({STAGE_SALES_SQL}) AS s WHERE product_id IS NOT NULL GROUP BY product_id) AS p
 ORDER BY units_sold DESC, product_id LIMIT 10
 """
