@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import audit as audit_ops
 from ledgerline.operators import dedup, marts, quality, sales, validate
+from ledgerline.plans import feed as _feed
 from ledgerline.schemas import TYPED_ORDER_COLUMNS
 from ledgerline.sources import lake, tables, warehouse
 from ledgerline.workspace import fresh_folder
@@ -245,6 +246,57 @@ def nightly_run(
     return mart
 
 
+# --- Reference SQL for the reports below (example date and load time) -----------
+
+
+_DAY = f"DATE '{EXAMPLE_RUN_DATE}'"
+_PASSES = f"EXISTS (SELECT 1 FROM ({_feed.REJECT_RATE_GATE_SQL}) AS g WHERE g.date = {_DAY} AND g.passes)"
+_ORDER_COLS = "order_id, order_ts, product_id, product_name, quantity, unit_price, amount, customer_email"
+
+CLEAN_ORDERS_DAY_SQL = f"""
+SELECT {_ORDER_COLS}, date FROM ({_feed.DEDUP_VALID_ORDERS_SQL}) AS d WHERE date = {_DAY} AND {_PASSES}
+"""
+
+QUARANTINE_ORDERS_DAY_SQL = f"""
+SELECT {_ORDER_COLS}, reject_reason, date FROM ({_feed.REJECTED_ORDER_ROWS_SQL}) AS r WHERE date = {_DAY} AND {_PASSES}
+"""
+
+VERIFY_CLEAN_PARTITION_SQL = f"""
+SELECT {_DAY} AS date, count(*) AS clean_rows, count(*) > 0 AS ok
+FROM ({CLEAN_ORDERS_DAY_SQL}) AS c HAVING count(*) > 0
+"""
+
+_BATCH_SQL = f"""
+SELECT order_id, store_id, product_id, quantity, unit_price, order_ts, processed_at
+FROM ({_feed.SALES_BY_RUN_DATE_SQL}) AS b WHERE run_date = {_DAY} AND {_PASSES}
+"""
+
+LOAD_SALES_DAY_SQL = f"""
+SELECT * FROM warehouse_sales
+WHERE NOT ({_PASSES})
+   OR CAST(TRY_CAST(regexp_replace(order_ts, '(Z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)$', '') AS TIMESTAMP) AS DATE)
+      IS DISTINCT FROM {_DAY}
+UNION ALL
+{_BATCH_SQL}
+"""
+
+NIGHTLY_ORDERS_RUN_SQL = f"""
+SELECT order_date, store_id, count(DISTINCT order_id) AS orders, CAST(sum(quantity) AS BIGINT) AS units_sold,
+       CAST(sum(quantity * CAST(CAST(unit_price AS VARCHAR) AS DECIMAL(10,2))) AS DECIMAL(31,2)) AS revenue
+FROM (SELECT *, CAST(CAST(regexp_replace(order_ts, '(Z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)$', '') AS TIMESTAMP) AS DATE)
+                AS order_date FROM ({LOAD_SALES_DAY_SQL}) AS loaded) AS s
+WHERE {_PASSES}
+GROUP BY order_date, store_id
+"""
+
+BACKFILL_ORDERS_SQL = f"""
+SELECT c.run_date AS date, coalesce(a.total, 0) AS total, coalesce(a.clean, 0) AS clean,
+       coalesce(a.rejected, 0) AS rejected,
+       CASE WHEN coalesce(a.total, 0) = 0 THEN 'no_input'
+            WHEN a.rejected::DOUBLE / a.total > 0.05 THEN 'reject_rate' ELSE 'ok' END AS verdict
+FROM run_calendar c LEFT JOIN ({_feed.ORDER_AUDIT_BY_DATE_SQL}) AS a ON a.date = c.run_date
+"""
+
 # --- Reports over the input tables -------------------------------------------------
 
 

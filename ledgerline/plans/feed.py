@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import audit as audit_ops
 from ledgerline.operators import dedup, feed, validate
+from ledgerline.plans.store_sql import store_codes_sql
 from ledgerline.sources import tables
 
 # --- Reference SQL building blocks -------------------------------------------------
@@ -160,6 +161,31 @@ FROM (
 ) AS r GROUP BY date
 """
 
+def _shaped_sql(extra: str = "") -> str:
+    stores = store_codes_sql(f"SELECT order_id FROM ({DEDUP_VALID_ORDERS_SQL}) AS c")
+    return f"""
+SELECT c.order_id, s.store_id, c.product_id, c.quantity, c.unit_price, c.order_ts,
+       TIMESTAMP '2026-09-29 05:30:00' AS processed_at{extra}
+FROM ({DEDUP_VALID_ORDERS_SQL}) AS c JOIN ({stores}) AS s ON s.order_id = c.order_id
+"""
+
+
+SHAPE_SALES_ROWS_SQL = _shaped_sql()
+
+SALES_BY_RUN_DATE_SQL = _shaped_sql(", c.date AS run_date")
+
+_STAGED_FEED_SQL = f"""
+SELECT order_id, store_id, quantity, CAST(CAST(unit_price AS VARCHAR) AS DECIMAL(10,2)) AS price,
+       CAST({_ORDER_TS_PARSED_SQL} AS DATE) AS order_date
+FROM ({SHAPE_SALES_ROWS_SQL}) AS shaped
+"""
+
+ORDERS_FEED_DAILY_STORE_SALES_SQL = f"""
+SELECT order_date, store_id, count(DISTINCT order_id) AS orders, CAST(sum(quantity) AS BIGINT) AS units_sold,
+       CAST(sum(quantity * price) AS DECIMAL(31,2)) AS revenue
+FROM ({_STAGED_FEED_SQL}) AS s GROUP BY order_date, store_id
+"""
+
 # --- Reports -----------------------------------------------------------------------
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.stores import store_code
 from ledgerline.operators import landings
+from ledgerline.plans.store_sql import store_codes_sql
 from ledgerline.sources import tables
 
 LATE_FILE_LANDINGS_SQL = """
@@ -45,6 +46,9 @@ GROUP BY f.folder_date
 """
 
 
+STORE_CODE_BY_ORDER_SQL = store_codes_sql("SELECT order_id FROM order_rows WHERE order_id <> ''")
+
+
 def late_file_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landings after their run stopped waiting for input."""
     return landings.late_file_landings(tables.order_files(spark, data_dir), tables.run_calendar(spark, data_dir))

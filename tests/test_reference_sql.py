@@ -2,9 +2,9 @@
 
 import pytest
 
-from ledgerline.plans import feed, landing_reports, sample_reports, warehouse_reports
+from ledgerline.plans import daily, feed, lake_jobs, landing_reports, sample_reports, warehouse_reports
 from tests.compare import assert_same, duck_rows, spark_rows
-from tests.conftest import data_dir, data_root
+from tests.conftest import data_dir, data_root, duck_for
 
 CASES = [
     (feed.typed_order_rows, feed.TYPED_ORDER_ROWS_SQL),
@@ -63,3 +63,36 @@ def test_matches_reference_sql_on_odd_rows(spark, duck_odd, report, sql):
     actual = spark_rows(report(spark, f"{data_root()}/odd"))
     expected = duck_rows(duck_odd, sql)
     assert_same(actual, expected, ordered=report in ORDERED)
+
+
+STORE_CASES = [
+    (landing_reports.store_code_by_order, landing_reports.STORE_CODE_BY_ORDER_SQL),
+    (feed.shape_sales_rows, feed.SHAPE_SALES_ROWS_SQL),
+    (feed.orders_feed_daily_store_sales, feed.ORDERS_FEED_DAILY_STORE_SALES_SQL),
+]
+
+
+@pytest.mark.parametrize("report,sql", STORE_CASES, ids=[c[0].__name__ for c in STORE_CASES])
+def test_store_dependent_reports_match_reference_sql(spark, duck, report, sql):
+    assert_same(spark_rows(report(spark, data_dir("sf0.01"))), duck_rows(duck, sql))
+
+
+JOB_CASES = [
+    (daily.clean_orders_day, daily.CLEAN_ORDERS_DAY_SQL),
+    (daily.quarantine_orders_day, daily.QUARANTINE_ORDERS_DAY_SQL),
+    (daily.verify_clean_partition, daily.VERIFY_CLEAN_PARTITION_SQL),
+    (daily.load_sales_day, daily.LOAD_SALES_DAY_SQL),
+    (daily.nightly_orders_run, daily.NIGHTLY_ORDERS_RUN_SQL),
+    (daily.backfill_orders, daily.BACKFILL_ORDERS_SQL),
+    (lake_jobs.jdbc_export_sales, lake_jobs.JDBC_EXPORT_SALES_SQL),
+    (lake_jobs.replace_sales_by_run_date, lake_jobs.REPLACE_SALES_BY_RUN_DATE_SQL),
+    (lake_jobs.warehouse_schema_contract, lake_jobs.WAREHOUSE_SCHEMA_CONTRACT_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("report,sql", JOB_CASES, ids=[c[0].__name__ for c in JOB_CASES])
+def test_jobs_match_reference_sql(spark, report, sql, scale):
+    """At sf0.001 the example date passes its gates; at sf0.01 it fails them."""
+    duck = duck_for(data_dir(scale))
+    assert_same(spark_rows(report(spark, data_dir(scale))), duck_rows(duck, sql))
