@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.cells import double_cell, text_cell
 from ledgerline.functions.money import money_from_text_form
 from ledgerline.functions.timestamps import parse_order_ts
-from ledgerline.operators.validate import REASON_COLUMN, REASON_SEPARATOR
+from ledgerline.operators.validate import REASON_COLUMN, REASON_SEPARATOR, rules, type_order_cells
 from ledgerline.schemas import REVENUE_TYPE, TYPED_ORDER_COLUMNS
 
 
@@ -148,3 +148,27 @@ def reject_rate_anomalies(gate: DataFrame, days: int = 7, min_history: int = 3,
         & (rate > F.col("baseline") + F.lit(spread_factor) * F.col("spread"))
     )
     return flagged.select("date", "reject_rate", "baseline", "spread")
+
+
+def rejects_by_file(rows: DataFrame) -> DataFrame:
+    """Per landed file: its rows, rejected rows, reject rate and the count of each broken rule.
+
+    Traces a dirty upstream export to the file that carried it. Rules are
+    counted from each row's own rule tests, so a row breaking two rules counts
+    under both.
+    """
+    typed = type_order_cells(rows, keep=("file_name",))
+    broken = {label: cond for label, cond in rules()}
+
+    def count_if(cond):
+        return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+
+    any_broken = None
+    for cond in broken.values():
+        any_broken = cond if any_broken is None else (any_broken | cond)
+    per_file = typed.groupBy("file_name", F.col("date").alias("folder_date")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        count_if(any_broken).alias("rejected"),
+        *[count_if(cond).alias(label.replace(" ", "_")) for label, cond in broken.items()],
+    )
+    return per_file.withColumn("reject_rate", F.col("rejected").cast("double") / F.col("rows").cast("double"))

@@ -96,3 +96,35 @@ def mart_preview(mart: DataFrame, n: int = 20) -> DataFrame:
 def negative_revenue_rows(mart: DataFrame) -> DataFrame:
     """Mart rows with revenue below zero; zero and NULL pass."""
     return mart.where(F.col("revenue") < 0)
+
+
+def store_daily_revenue_change(mart: DataFrame, drop_share: float = 0.5) -> DataFrame:
+    """Day-over-day revenue change per store, against the store's previous present date.
+
+    ``dropped`` flags a fall of more than ``drop_share`` of the previous
+    revenue. The window is partitioned by store, so each task holds one store's
+    dates (one row per date).
+    """
+    dated = mart.where(F.col("order_date").isNotNull())
+    by_store = Window.partitionBy("store_id").orderBy("order_date")
+    previous = F.lag("revenue").over(by_store)
+    change = (F.col("revenue") - F.col("previous_revenue")).cast("decimal(32,2)")
+    with_previous = dated.select(
+        "store_id",
+        "order_date",
+        "revenue",
+        F.lag("order_date").over(by_store).alias("previous_date"),
+        previous.alias("previous_revenue"),
+    )
+    return with_previous.select(
+        "store_id",
+        "order_date",
+        "revenue",
+        "previous_date",
+        "previous_revenue",
+        change.alias("change"),
+        (
+            (F.col("previous_revenue") > 0)
+            & (F.col("revenue") < F.col("previous_revenue") * F.lit(1 - drop_share))
+        ).alias("dropped"),
+    )

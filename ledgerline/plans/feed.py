@@ -296,3 +296,20 @@ def orders_feed_daily_store_sales(spark: SparkSession, data_dir: str) -> DataFra
     from ledgerline.operators import marts, sales
 
     return marts.daily_store_sales(sales.stage_sales(shape_sales_rows(spark, data_dir)))
+
+
+REJECTS_BY_FILE_SQL = f"""
+SELECT file_name, date AS folder_date, count(*) AS rows, count(*) FILTER (WHERE reject_reason <> '') AS rejected,
+       count(*) FILTER (WHERE order_id IS NULL) AS missing_order_id,
+       count(*) FILTER (WHERE amount IS NULL OR amount <= 0) AS bad_amount,
+       count(*) FILTER (WHERE quantity IS NULL OR quantity <= 0) AS bad_quantity,
+       count(*) FILTER (WHERE reject_reason LIKE '%invalid email%') AS invalid_email,
+       (count(*) FILTER (WHERE reject_reason <> ''))::DOUBLE / count(*) AS reject_rate
+FROM ({TAGGED_ORDERS_SQL.replace("folder_date AS date", "folder_date AS date, file_name")}) AS t
+GROUP BY file_name, date
+"""
+
+
+def rejects_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, rejects and broken rules per landed order file."""
+    return feed.rejects_by_file(_rows(spark, data_dir))

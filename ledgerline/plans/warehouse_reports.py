@@ -193,3 +193,19 @@ def warehouse_load_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse_ops.warehouse_load_batches(tables.warehouse_sales(spark, data_dir))
 
 
+
+
+STORE_DAILY_REVENUE_CHANGE_SQL = f"""
+SELECT store_id, order_date, revenue, previous_date, previous_revenue,
+       CAST(revenue - previous_revenue AS DECIMAL(32,2)) AS change,
+       previous_revenue > 0 AND revenue < previous_revenue * 0.5 AS dropped
+FROM (SELECT store_id, order_date, revenue,
+             lag(order_date) OVER (PARTITION BY store_id ORDER BY order_date) AS previous_date,
+             lag(revenue) OVER (PARTITION BY store_id ORDER BY order_date) AS previous_revenue
+      FROM ({DAILY_STORE_SALES_SQL}) AS m WHERE order_date IS NOT NULL) AS w
+"""
+
+
+def store_daily_revenue_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-over-day revenue change per store from the daily mart, flagging large drops."""
+    return marts.store_daily_revenue_change(daily_mart(spark, data_dir))
