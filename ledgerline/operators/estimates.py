@@ -6,8 +6,8 @@
   their own rows, so small counts are exact.
 * Quantiles use ``percentile_approx`` (a mergeable quantile summary) with a rank
   error of ``1/accuracy`` of the group size.
-* Heavy hitters are counted in a uniform row sample sized for the requested
-  share error; small inputs are counted whole.
+* Heavy hitters come from a frequent-items sketch (``approx_top_k``) of bounded
+  size, merged map-side, next to the row count in the same aggregate.
 * A seeded Bernoulli sample decides per row from a hash of the row, so reruns
   and any partitioning keep the same rows.
 """
@@ -71,28 +71,29 @@ def heavy_hitters(
     column: str,
     min_share: float,
     share_error: float = 0.002,
-    confidence_sd: float = 8.0,
-    seed: int = 42,
+    max_tracked: int = 10000,
 ) -> DataFrame:
     """Values holding at least ``min_share`` of the non-NULL rows, with estimated shares.
 
-    The sample is large enough that the share of any value is off by less than
-    ``share_error / confidence_sd`` per standard deviation. Values are reported
-    from ``min_share - share_error`` upward so that no value at ``min_share`` is
-    missed.
+    One aggregate builds a frequent-items sketch (``approx_top_k``), which is
+    merged across partitions like any partial aggregate and tracks at most
+    ``max_tracked`` items, next to the count of non-NULL rows. Count errors are
+    a small fraction of the total (about 3.5 / ``max_tracked``), well inside
+    ``share_error``. Values are reported from ``min_share - share_error / 2``
+    upward so that no value at ``min_share`` is missed.
     """
-    values = rows.where(F.col(column).isNotNull()).select(column)
-    total = values.count()
-    if total == 0:
-        return values.groupBy(column).agg(F.lit(0.0).alias("share")).where(F.lit(False))
-    sd_target = share_error / confidence_sd
-    needed = math.ceil(0.25 / (sd_target * sd_target))
-    fraction = min(1.0, needed / total)
-    sample = values if fraction >= 1.0 else values.sample(withReplacement=False, fraction=fraction, seed=seed)
-    counts = sample.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    sampled = counts.agg(F.sum("_n")).collect()[0][0] or 1
-    shares = counts.select(column, (F.col("_n") / F.lit(float(sampled))).alias("share"))
-    return shares.where(F.col("share") >= F.lit(min_share - share_error / 2))
+    floor = min_share - share_error / 2
+    k = int(math.ceil(1.0 / floor)) + 1
+    summary = rows.agg(
+        F.count(F.col(column)).alias("_total"),
+        F.expr(f"approx_top_k({column}, {k}, {max_tracked})").alias("_top"),
+    )
+    items = summary.select("_total", F.explode("_top").alias("_item"))
+    shares = items.select(
+        F.col("_item.item").alias(column),
+        (F.col("_item.count") / F.col("_total").cast("double")).alias("share"),
+    )
+    return shares.where(F.col(column).isNotNull() & (F.col("share") >= F.lit(floor)))
 
 
 def row_sample(rows: DataFrame, fraction: float, seed: int, columns: list[str]) -> DataFrame:

@@ -84,7 +84,7 @@ def test_heavy_products(spark, duck):
             assert share >= 0.015 and abs(got[pid] - share) <= 0.002
 
 
-def test_heavy_hitters_on_a_sample(spark):
+def test_heavy_hitters_with_a_hot_key(spark):
     # Made-up values: one key with a third of the rows, the rest spread thin.
     df = spark.range(600_000).select(
         F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise((F.col("id") % 1000).cast("string")).alias("k")
