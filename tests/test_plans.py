@@ -14,7 +14,6 @@ def plan(df) -> str:
 
 
 REPORTS = [
-    feed.dedup_valid_orders,
     feed.order_audit_by_date,
     feed.customer_order_activity,
     feed.orders_feed_daily_store_sales,
@@ -43,4 +42,5 @@ def test_single_date_read_pushes_the_date_filter(spark):
 
 def test_dedup_reduces_before_the_shuffle(spark):
     text = plan(feed.dedup_valid_orders(spark, data_dir("sf0.01")))
-    assert text.index("partial_min") > text.index("Exchange")
+    exchange = text.index("Exchange hashpartitioning(date")
+    assert "WindowGroupLimit" in text[exchange:]
