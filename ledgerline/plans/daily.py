@@ -156,10 +156,8 @@ def backfill(
             lake.overwrite_dates(clean, lake_paths.clean_root)
             rejected = validate.rejected_rows(tagged).where(passing).select(*QUARANTINE_COLUMNS)
             lake.overwrite_dates(rejected, lake_paths.quarantine_root)
-            empty = validate.rejected_rows(tagged).where(F.lit(False)).select(*QUARANTINE_COLUMNS)
-            for r in ok:
-                if r["rejected"] == 0:
-                    lake.overwrite_date(empty, lake_paths.quarantine_root, r["date"])
+            no_rejects = [r["date"] for r in ok if r["rejected"] == 0]
+            lake.empty_dates(rejected, lake_paths.quarantine_root, no_rejects)
         return spark.createDataFrame(verdict_rows, verdicts.schema)
     finally:
         tagged.unpersist()

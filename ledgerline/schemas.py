@@ -76,3 +76,10 @@ MART_COLUMNS = ["order_date", "store_id", "orders", "units_sold", "revenue"]
 # Exact money types: a staged price, a staged line and a summed revenue.
 PRICE_TYPE = "decimal(10,2)"
 REVENUE_TYPE = "decimal(31,2)"
+
+# Typed order rows with their folder date, and quarantined rows with their reasons.
+TYPED_ORDER_SCHEMA = T.StructType(ORDER_SCHEMA.fields + [T.StructField("date", T.DateType(), True)])
+QUARANTINE_SCHEMA = T.StructType(
+    ORDER_SCHEMA.fields
+    + [T.StructField("reject_reason", T.StringType(), True), T.StructField("date", T.DateType(), True)]
+)

@@ -9,6 +9,7 @@ exactly the dates present in the written rows in one job commit.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 PARTITION = "date"
 
@@ -45,14 +46,32 @@ def read_date(spark: SparkSession, root: str, day) -> DataFrame:
     return spark.read.parquet(partition_path(root, day)).withColumn(PARTITION, F.lit(str(day)).cast("date"))
 
 
-def read_dates(spark: SparkSession, root: str) -> DataFrame:
-    """Read a whole date-partitioned output."""
+def read_dates(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a whole date-partitioned output; with ``schema``, no rows when nothing was written yet."""
+    if schema is not None and not path_exists(spark, root):
+        return spark.createDataFrame([], schema)
     return spark.read.option("basePath", root).parquet(root)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def date_exists(spark: SparkSession, root: str, day) -> bool:
     """Whether the date's folder exists, without listing other dates."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(partition_path(root, day))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path)
+    return path_exists(spark, partition_path(root, day))
+
+
+def empty_dates(template: DataFrame, root: str, days) -> None:
+    """Leave no rows for ``days`` under ``root``, writing only where a date folder exists.
+
+    Dynamic partition overwrite cannot empty a partition, so each existing
+    date gets an overwrite with no rows; absent dates need nothing.
+    """
+    spark = template.sparkSession
+    empty = template.where(F.lit(False))
+    for day in days:
+        if date_exists(spark, root, day):
+            overwrite_date(empty, root, day)
