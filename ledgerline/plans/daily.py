@@ -24,14 +24,11 @@ from pyspark.sql import functions as F
 from ledgerline.operators import audit as audit_ops
 from ledgerline.operators import dedup, marts, quality, sales, validate
 from ledgerline.plans import feed as _feed
+from ledgerline.plans.defaults import EXAMPLE_LOAD_TIME, EXAMPLE_NOW, EXAMPLE_RUN_DATE
 from ledgerline.schemas import TYPED_ORDER_COLUMNS
 from ledgerline.sources import lake, tables, warehouse
 from ledgerline.workspace import fresh_folder
 
-# Date, load time and clock the example runs use by default.
-EXAMPLE_RUN_DATE = "2026-08-03"
-EXAMPLE_LOAD_TIME = "2026-09-29 05:30:00"
-EXAMPLE_NOW = "2026-09-30 08:00:00"
 
 QUARANTINE_COLUMNS = validate.ORDER_COLUMNS + [validate.REASON_COLUMN, "date"]
 VERIFY_SCHEMA = "date date, clean_rows bigint, ok boolean"

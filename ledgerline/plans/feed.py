@@ -9,7 +9,8 @@ under their names); the tests run them with DuckDB and compare.
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import audit as audit_ops
-from ledgerline.operators import dedup, feed, validate
+from ledgerline.operators import dedup, feed, marts, sales, validate
+from ledgerline.plans.defaults import EXAMPLE_LOAD_TIME
 from ledgerline.plans.store_sql import store_codes_sql
 from ledgerline.sources import tables
 
@@ -165,7 +166,7 @@ def _shaped_sql(extra: str = "") -> str:
     stores = store_codes_sql(f"SELECT order_id FROM ({DEDUP_VALID_ORDERS_SQL}) AS c")
     return f"""
 SELECT c.order_id, s.store_id, c.product_id, c.quantity, c.unit_price, c.order_ts,
-       TIMESTAMP '2026-09-29 05:30:00' AS processed_at{extra}
+       TIMESTAMP '{EXAMPLE_LOAD_TIME}' AS processed_at{extra}
 FROM ({DEDUP_VALID_ORDERS_SQL}) AS c JOIN ({stores}) AS s ON s.order_id = c.order_id
 """
 
@@ -283,18 +284,13 @@ def feed_vs_staged_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.feed_vs_staged_revenue(dedup_valid_orders(spark, data_dir))
 
 
-def shape_sales_rows(spark: SparkSession, data_dir: str, load_time=None) -> DataFrame:
+def shape_sales_rows(spark: SparkSession, data_dir: str, load_time=EXAMPLE_LOAD_TIME) -> DataFrame:
     """Clean orders of all dates in the seven-column sales contract, with a hashed store."""
-    from ledgerline.operators import sales
-    from ledgerline.plans.daily import EXAMPLE_LOAD_TIME
-
-    return sales.shape_sales(dedup_valid_orders(spark, data_dir), load_time or EXAMPLE_LOAD_TIME)
+    return sales.shape_sales(dedup_valid_orders(spark, data_dir), load_time)
 
 
 def orders_feed_daily_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily store mart built straight from the order feed, without the warehouse."""
-    from ledgerline.operators import marts, sales
-
     return marts.daily_store_sales(sales.stage_sales(shape_sales_rows(spark, data_dir)))
 
 

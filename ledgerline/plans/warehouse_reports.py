@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import marts, quality, sales
 from ledgerline.operators import warehouse as warehouse_ops
-from ledgerline.plans.daily import EXAMPLE_NOW, EXAMPLE_RUN_DATE
+from ledgerline.plans.daily import Warehouse, test_mart
+from ledgerline.plans.defaults import EXAMPLE_NOW, EXAMPLE_RUN_DATE
+from ledgerline.sources import warehouse
 from ledgerline.sources import tables
 
 # --- Reference SQL -----------------------------------------------------------------
@@ -126,9 +128,6 @@ def daily_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     five data tests run against the stored table, and a failed test raises
     after publishing.
     """
-    from ledgerline.plans.daily import Warehouse, test_mart
-    from ledgerline.sources import warehouse
-
     wh = Warehouse.fresh(spark)
     stage_sales(spark, data_dir)
     warehouse.replace_table(spark, marts.daily_store_sales(spark.table("stg_sales")), wh.mart)
