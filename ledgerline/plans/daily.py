@@ -25,7 +25,7 @@ from ledgerline.operators import audit as audit_ops
 from ledgerline.operators import dedup, marts, quality, sales, validate
 from ledgerline.plans import feed as _feed
 from ledgerline.plans.defaults import EXAMPLE_LOAD_TIME, EXAMPLE_NOW, EXAMPLE_RUN_DATE
-from ledgerline.schemas import TYPED_ORDER_COLUMNS
+from ledgerline.schemas import MART_COLUMNS, TYPED_ORDER_COLUMNS
 from ledgerline.sources import lake, tables, warehouse
 from ledgerline.workspace import fresh_folder
 
@@ -167,8 +167,11 @@ def load_date(
     table: str,
     load_time,
     on_mismatch: str = "recreate",
-) -> int:
-    """Shape a stored clean date and replace that order date's rows in the sales table."""
+) -> list:
+    """Shape a stored clean date and replace that order date's rows in the sales table.
+
+    Returns the order dates whose warehouse rows changed.
+    """
     clean = lake.read_date(spark, lake_paths.clean_root, run_date)
     batch = sales.shape_sales(clean, load_time)
     if batch.isEmpty():
@@ -177,8 +180,7 @@ def load_date(
     if database:
         warehouse.ensure_namespace(spark, database)
     warehouse.reconcile_sales_schema(spark, table, on_mismatch)
-    warehouse.replace_order_date(spark, table, batch, run_date)
-    return 1
+    return warehouse.replace_order_date(spark, table, batch, run_date)
 
 
 def rebuild_mart(spark: SparkSession, sales_table: str, mart_table: str, view: str = "stg_sales") -> DataFrame:
@@ -186,8 +188,37 @@ def rebuild_mart(spark: SparkSession, sales_table: str, mart_table: str, view: s
     staged = sales.stage_sales(warehouse.read_sales(spark, sales_table))
     staged.createOrReplaceTempView(view)
     mart = marts.daily_store_sales(spark.table(view))
-    warehouse.replace_table(spark, mart, mart_table)
-    return spark.table(mart_table)
+    mart.write.mode("overwrite").format("parquet").partitionBy("order_date").saveAsTable(mart_table)
+    return spark.table(mart_table).select(*MART_COLUMNS)
+
+
+def refresh_mart(
+    spark: SparkSession, sales_table: str, mart_table: str, order_dates: list, view: str = "stg_sales"
+) -> DataFrame:
+    """Recompute the mart rows of ``order_dates`` only, or build the mart when it is missing.
+
+    The mart is partitioned by order date like the sales table, so a nightly
+    load that touched a few dates re-reads and replaces only those partitions
+    instead of the whole history. Staging is still published over the whole
+    table as a (lazy) view.
+    """
+    if not spark.catalog.tableExists(mart_table):
+        return rebuild_mart(spark, sales_table, mart_table, view)
+    sales.stage_sales(warehouse.read_sales(spark, sales_table)).createOrReplaceTempView(view)
+    fresh = marts.daily_store_sales(sales.stage_sales(warehouse.read_sales_on(spark, sales_table, order_dates)))
+    present = {str(r[0]) if r[0] is not None else None for r in fresh.select("order_date").distinct().collect()}
+    for day in order_dates:
+        if day not in present and day is not None:
+            spark.sql(f"ALTER TABLE {mart_table} DROP IF EXISTS PARTITION (order_date = DATE'{day}')")
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        columns = spark.table(mart_table).columns
+        fresh.select(*columns).write.insertInto(mart_table, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
+    return spark.table(mart_table).select(*MART_COLUMNS)
 
 
 def test_mart(spark: SparkSession, view: str, mart: DataFrame) -> list:
@@ -232,9 +263,12 @@ def nightly_run(
     """
     clean_date(spark, rows, run_date, lake_paths)
     verify_clean_date(spark, lake_paths, run_date)
-    load_date(spark, lake_paths, run_date, wh.sales, load_time)
-    mart = rebuild_mart(spark, wh.sales, wh.mart)
-    test_mart(spark, "stg_sales", mart)
+    touched = load_date(spark, lake_paths, run_date, wh.sales, load_time)
+    mart = refresh_mart(spark, wh.sales, wh.mart, touched)
+    # Untouched dates passed their tests on earlier runs; staged rows are
+    # tested where they changed, the (small) mart in full.
+    staged_changed = sales.stage_sales(warehouse.read_sales_on(spark, wh.sales, touched))
+    quality.raise_on_failed_checks(quality.mart_checks(staged_changed, mart))
     freshness = quality.source_freshness(warehouse.read_sales(spark, wh.sales), now).collect()[0]
     if freshness["status"] == quality.STATUS_WARN:
         warnings.warn(f"sales source is stale: newest load {freshness['newest_processed_at']}")

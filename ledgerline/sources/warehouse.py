@@ -90,11 +90,12 @@ def load_sales_rows(spark: SparkSession, table: str, rows: DataFrame) -> None:
     with_event_date(rows).select(*spark.table(table).columns).hint("rebalance", EVENT_DATE).write.insertInto(table)
 
 
-def replace_order_date(spark: SparkSession, table: str, batch: DataFrame, day) -> None:
+def replace_order_date(spark: SparkSession, table: str, batch: DataFrame, day) -> list:
     """Delete the rows whose order time falls on ``day`` and insert ``batch``, as one commit.
 
     Batch rows with another order date (or none) are added to their partitions,
-    keeping the rows already there.
+    keeping the rows already there. Returns the event dates whose partitions
+    changed (``None`` stands for rows without an order date).
     """
     batch = with_event_date(batch)
     touched = [r[0] for r in batch.select(EVENT_DATE).distinct().collect()]
@@ -111,12 +112,22 @@ def replace_order_date(spark: SparkSession, table: str, batch: DataFrame, day) -
         # partition: drop it through the catalog before inserting.
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({EVENT_DATE} = DATE'{day}')")
     _insert_partitions(spark, new_rows, table)
+    return sorted({str(d) if d is not None else None for d in touched} | {str(day)}, key=lambda d: (d is None, d or ""))
 
 
 def read_sales(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table).select(*SALES_COLUMNS)
 
 
+def read_sales_on(spark: SparkSession, table: str, event_dates: list) -> DataFrame:
+    """Sales rows of the given event dates only; the filter prunes partitions."""
+    dated = [d for d in event_dates if d is not None]
+    cond = F.col(EVENT_DATE).isin([F.lit(d).cast("date") for d in dated]) if dated else F.lit(False)
+    if any(d is None for d in event_dates):
+        cond = cond | F.col(EVENT_DATE).isNull()
+    return spark.table(table).where(cond).select(*SALES_COLUMNS)
+
+
 def replace_table(spark: SparkSession, rows: DataFrame, table: str) -> None:
     """Replace a table, schema included, with ``rows`` in one operation."""
     rows.write.mode("overwrite").format("parquet").saveAsTable(table)

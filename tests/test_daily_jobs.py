@@ -145,3 +145,19 @@ def test_backfill_matches_daily_runs(spark):
 def test_daily_store_sales_publishes_checked_mart(spark, duck):
     got = spark_rows(warehouse_reports.daily_store_sales(spark, data_dir("sf0.01")))
     assert_same(got, duck_rows(duck, warehouse_reports.DAILY_STORE_SALES_SQL))
+
+
+def test_incremental_mart_refresh_equals_full_rebuild(spark, small):
+    from ledgerline.operators import marts, sales
+    from ledgerline.sources import warehouse as wh_tables
+
+    folder, _ = small
+    wh = daily._warehouse_from_table(spark, folder)
+    daily.rebuild_mart(spark, wh.sales, wh.mart)
+    paths = daily.OrderLake.fresh(spark)
+    daily.clean_date(spark, tables.order_rows(spark, folder), DAY, paths)
+    touched = daily.load_date(spark, paths, DAY, wh.sales, daily.EXAMPLE_LOAD_TIME)
+    assert DAY in touched
+    refreshed = spark_rows(daily.refresh_mart(spark, wh.sales, wh.mart, touched))
+    full = spark_rows(marts.daily_store_sales(sales.stage_sales(wh_tables.read_sales(spark, wh.sales))))
+    assert_same(refreshed, full)
