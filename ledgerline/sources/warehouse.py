@@ -16,6 +16,9 @@ from ledgerline.schemas import SALES_COLUMNS, SALES_SCHEMA
 from ledgerline.workspace import fresh_folder
 
 EVENT_DATE = "event_date"
+RUN_DATE = "run_date"
+# Columns the warehouse keeps for its own loads, not part of the sales contract.
+BOOKKEEPING = (RUN_DATE, EVENT_DATE)
 
 ACTION_KEPT = "kept"
 ACTION_RECREATED = "recreated"
@@ -35,23 +38,25 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
 
-def table_columns(spark: SparkSession, table: str, ignore: tuple[str, ...] = (EVENT_DATE,)) -> list[str]:
-    """The table's column names in table order, without partition bookkeeping columns."""
+def table_columns(spark: SparkSession, table: str, ignore: tuple[str, ...] = BOOKKEEPING) -> list[str]:
+    """The table's column names in table order, without the load bookkeeping columns."""
     return [c for c in spark.table(table).columns if c not in ignore]
 
 
 def create_sales_table(spark: SparkSession, table: str) -> None:
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SALES_SCHEMA.fields)
     spark.sql(
-        f"CREATE TABLE {table} ({columns}, {EVENT_DATE} date) USING parquet PARTITIONED BY ({EVENT_DATE})"
+        f"CREATE TABLE {table} ({columns}, {RUN_DATE} date, {EVENT_DATE} date) "
+        f"USING parquet PARTITIONED BY ({EVENT_DATE})"
     )
 
 
 def reconcile_sales_schema(spark: SparkSession, table: str, on_mismatch: str = "recreate") -> tuple[list[str], str]:
     """Keep the table when its column names equal the contract as a set, else recreate it.
 
-    Types and column order are ignored. With ``on_mismatch="fail"`` a mismatch
-    raises instead of dropping the table and its rows.
+    Types and column order are ignored, and so are the load bookkeeping
+    columns. With ``on_mismatch="fail"`` a mismatch raises instead of dropping
+    the table and its rows.
     """
     if not table_exists(spark, table):
         create_sales_table(spark, table)
@@ -66,53 +71,76 @@ def reconcile_sales_schema(spark: SparkSession, table: str, on_mismatch: str = "
     return existing, ACTION_RECREATED
 
 
-def with_event_date(sales: DataFrame) -> DataFrame:
-    return sales.select(*SALES_COLUMNS).withColumn(EVENT_DATE, event_date(F.col("order_ts")))
+def with_bookkeeping(sales: DataFrame, run_date=None) -> DataFrame:
+    """Sales rows with the run that loaded them and the date of their order time."""
+    return sales.select(
+        *SALES_COLUMNS,
+        F.lit(None if run_date is None else str(run_date)).cast("date").alias(RUN_DATE),
+        event_date(F.col("order_ts")).alias(EVENT_DATE),
+    )
 
 
-def _insert_partitions(spark: SparkSession, rows: DataFrame, table: str) -> None:
-    """Replace exactly the event-date partitions present in ``rows``, in one commit."""
-    staged_at = fresh_folder(spark, "sales-stage")
-    rows.write.parquet(staged_at)
-    staged = spark.read.parquet(staged_at)
-    columns = spark.table(table).columns
+def _on_dates(column: str, dates: list):
+    dated = [d for d in dates if d is not None]
+    cond = F.col(column).isin([F.lit(str(d)).cast("date") for d in dated]) if dated else F.lit(False)
+    if any(d is None for d in dates):
+        cond = cond | F.col(column).isNull()
+    return cond
+
+
+def _dynamic_insert(spark: SparkSession, rows: DataFrame, table: str) -> None:
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
     try:
-        staged.select(*columns).hint("rebalance", EVENT_DATE).write.insertInto(table, overwrite=True)
+        rows.hint("rebalance", EVENT_DATE).write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set(key, previous)
 
 
 def load_sales_rows(spark: SparkSession, table: str, rows: DataFrame) -> None:
-    """Append sales rows to their event-date partitions (bulk initial load)."""
-    with_event_date(rows).select(*spark.table(table).columns).hint("rebalance", EVENT_DATE).write.insertInto(table)
+    """Append sales rows to their event-date partitions (bulk initial load, no run date)."""
+    columns = spark.table(table).columns
+    with_bookkeeping(rows).select(*columns).hint("rebalance", EVENT_DATE).write.insertInto(table)
 
 
 def replace_order_date(spark: SparkSession, table: str, batch: DataFrame, day) -> list:
     """Delete the rows whose order time falls on ``day`` and insert ``batch``, as one commit.
 
     Batch rows with another order date (or none) are added to their partitions,
-    keeping the rows already there. Returns the event dates whose partitions
+    keeping the rows already there. Rows an earlier load of the same ``day``
+    wrote are replaced too, so rerunning a date never stores a row twice. The
+    new content of every touched partition is staged in the shared work folder
+    (cutting lineage from the table being replaced) and swapped in by one
+    dynamic partition overwrite; a touched partition left without rows is
+    dropped through the catalog. Returns the event dates whose partitions
     changed (``None`` stands for rows without an order date).
     """
-    batch = with_event_date(batch)
-    touched = [r[0] for r in batch.select(EVENT_DATE).distinct().collect()]
-    day_value = F.lit(str(day)).cast("date")
+    batch = with_bookkeeping(batch, day)
     current = spark.table(table)
-    others = [d for d in touched if d is not None and str(d) != str(day)]
-    keep_condition = F.col(EVENT_DATE).isin(others) if others else F.lit(False)
-    if any(d is None for d in touched):
-        keep_condition = keep_condition | F.col(EVENT_DATE).isNull()
-    kept = current.where(keep_condition & ~(F.col(EVENT_DATE) == day_value).eqNullSafe(True))
+    day_value = F.lit(str(day)).cast("date")
+    earlier_load = current.where(F.col(RUN_DATE) == day_value)
+    # Each load writes its own files, so row-group statistics on run_date skip
+    # the files of every other load.
+    touched = {r[0] for r in batch.select(EVENT_DATE).distinct().collect()}
+    touched |= {r[0] for r in earlier_load.select(EVENT_DATE).distinct().collect()}
+    touched = sorted({str(d) if d is not None else None for d in touched} | {str(day)}, key=lambda d: (d is None, d or ""))
+    kept = current.where(
+        _on_dates(EVENT_DATE, touched)
+        & ~F.coalesce(F.col(EVENT_DATE) == day_value, F.lit(False))
+        & ~F.coalesce(F.col(RUN_DATE) == day_value, F.lit(False))
+    )
     new_rows = kept.select(*current.columns).unionByName(batch.select(*current.columns))
-    if str(day) not in {str(d) for d in touched}:
-        # No batch row falls on the day itself, so no overwrite reaches its
-        # partition: drop it through the catalog before inserting.
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({EVENT_DATE} = DATE'{day}')")
-    _insert_partitions(spark, new_rows, table)
-    return sorted({str(d) if d is not None else None for d in touched} | {str(day)}, key=lambda d: (d is None, d or ""))
+    staged_at = fresh_folder(spark, "sales-stage")
+    new_rows.write.parquet(staged_at)
+    staged = spark.read.parquet(staged_at)
+    present = {str(r[0]) if r[0] is not None else None for r in staged.select(EVENT_DATE).distinct().collect()}
+    for d in touched:
+        if d not in present:
+            spec = f"DATE'{d}'" if d is not None else "NULL"
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({EVENT_DATE} = {spec})")
+    _dynamic_insert(spark, staged.select(*current.columns), table)
+    return touched
 
 
 def read_sales(spark: SparkSession, table: str) -> DataFrame:
@@ -121,11 +149,7 @@ def read_sales(spark: SparkSession, table: str) -> DataFrame:
 
 def read_sales_on(spark: SparkSession, table: str, event_dates: list) -> DataFrame:
     """Sales rows of the given event dates only; the filter prunes partitions."""
-    dated = [d for d in event_dates if d is not None]
-    cond = F.col(EVENT_DATE).isin([F.lit(d).cast("date") for d in dated]) if dated else F.lit(False)
-    if any(d is None for d in event_dates):
-        cond = cond | F.col(EVENT_DATE).isNull()
-    return spark.table(table).where(cond).select(*SALES_COLUMNS)
+    return spark.table(table).where(_on_dates(EVENT_DATE, event_dates)).select(*SALES_COLUMNS)
 
 
 def replace_table(spark: SparkSession, rows: DataFrame, table: str) -> None:

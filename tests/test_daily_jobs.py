@@ -161,3 +161,54 @@ def test_incremental_mart_refresh_equals_full_rebuild(spark, small):
     refreshed = spark_rows(daily.refresh_mart(spark, wh.sales, wh.mart, touched))
     full = spark_rows(marts.daily_store_sales(sales.stage_sales(wh_tables.read_sales(spark, wh.sales))))
     assert_same(refreshed, full)
+
+
+def test_rerunning_a_load_stores_every_row_once(spark, small):
+    from ledgerline.sources import warehouse as wh_tables
+
+    folder, _ = small
+    wh = daily._warehouse_from_table(spark, folder)
+    paths = daily.OrderLake.fresh(spark)
+    daily.clean_date(spark, tables.order_rows(spark, folder), DAY, paths)
+    daily.load_date(spark, paths, DAY, wh.sales, daily.EXAMPLE_LOAD_TIME)
+    once = spark_rows(wh_tables.read_sales(spark, wh.sales))
+    daily.load_date(spark, paths, DAY, wh.sales, daily.EXAMPLE_LOAD_TIME)
+    twice = spark_rows(wh_tables.read_sales(spark, wh.sales))
+    assert_same(twice, once)
+
+
+def test_off_date_and_undated_rows_are_replaced_on_rerun(spark):
+    from ledgerline.sources import warehouse as wh_tables
+
+    wh = daily.Warehouse.fresh(spark)
+    wh_tables.reconcile_sales_schema(spark, wh.sales)
+    schema = "order_id string, store_id string, product_id string, quantity int, unit_price double, order_ts string"
+    # Made-up rows: one already stored on the day, one on another day, one undated.
+    stored = spark.createDataFrame(
+        [("old-1", "S01", "P1", 1, 1.0, "2026-08-03T10:00:00"), ("old-2", "S02", "P2", 2, 2.0, "2026-08-01T10:00:00"),
+         ("old-3", "S03", "P3", 3, 3.0, None)],
+        schema,
+    ).withColumn("processed_at", F.lit("2026-08-02 05:00:00").cast("timestamp_ntz"))
+    wh_tables.load_sales_rows(spark, wh.sales, stored)
+    batch = spark.createDataFrame(
+        [("new-1", "S01", "P1", 1, 1.0, "2026-08-03T11:00:00"), ("new-2", "S02", "P2", 1, 1.0, "2026-08-02T23:00:00Z"),
+         ("new-3", "S03", "P3", 1, 1.0, None)],
+        schema,
+    ).withColumn("processed_at", F.lit("2026-08-04 05:00:00").cast("timestamp_ntz"))
+    for _ in range(2):
+        wh_tables.replace_order_date(spark, wh.sales, batch, DAY)
+        ids = sorted(r[0] for r in wh_tables.read_sales(spark, wh.sales).select("order_id").collect())
+        assert ids == ["new-1", "new-2", "new-3", "old-2", "old-3"]
+
+
+def test_rerunning_the_nightly_run_gives_the_same_mart(spark, small):
+    folder, _ = small
+    wh = daily._warehouse_from_table(spark, folder)
+    rows = tables.order_rows(spark, folder)
+    first = spark_rows(
+        daily.nightly_run(spark, rows, DAY, daily.OrderLake.fresh(spark), wh, daily.EXAMPLE_LOAD_TIME, daily.EXAMPLE_NOW)
+    )
+    second = spark_rows(
+        daily.nightly_run(spark, rows, DAY, daily.OrderLake.fresh(spark), wh, daily.EXAMPLE_LOAD_TIME, daily.EXAMPLE_NOW)
+    )
+    assert_same(second, first)
