@@ -275,7 +275,7 @@ def nightly_run(
     return mart
 
 
-# --- Reference SQL for the reports below (example date and load time) -----------
+# --- Expected-result SQL for the reports below (example date and load time) -----------
 
 
 _DAY = f"DATE '{EXAMPLE_RUN_DATE}'"

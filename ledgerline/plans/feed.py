@@ -14,7 +14,7 @@ from ledgerline.plans.defaults import EXAMPLE_LOAD_TIME
 from ledgerline.plans.store_sql import store_codes_sql
 from ledgerline.sources import tables
 
-# --- Reference SQL building blocks -------------------------------------------------
+# --- Expected-result SQL building blocks -------------------------------------------------
 
 _DECIMAL_TEXT = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 

@@ -1,4 +1,4 @@
-"""Reference SQL for the hashed store code, for checking store-dependent reports.
+"""Expected-result SQL for the hashed store code, for checking store-dependent reports.
 
 The store hash is Murmur3 (x86, 32-bit, seed 42) over the id's UTF-8 bytes,
 with each byte past the last whole 4-byte block mixed alone as a

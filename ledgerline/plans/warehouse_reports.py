@@ -15,7 +15,7 @@ from ledgerline.plans.defaults import EXAMPLE_NOW, EXAMPLE_RUN_DATE
 from ledgerline.sources import warehouse
 from ledgerline.sources import tables
 
-# --- Reference SQL -----------------------------------------------------------------
+# --- Expected-result SQL -----------------------------------------------------------------
 
 _PRICE_SQL = "CAST(CAST(unit_price AS VARCHAR) AS DECIMAL(10,2))"
 _ORDERED_AT_SQL = r"CAST(regexp_replace(order_ts, '(Z|[+-][0-9]{2}(:?[0-9]{2})?)$', '') AS TIMESTAMP)"

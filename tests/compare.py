@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of Spark results with reference SQL run in DuckDB."""
+"""Order-insensitive comparison of Spark results with expected-result SQL run in DuckDB."""
 
 import datetime
 import decimal

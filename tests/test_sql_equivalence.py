@@ -1,4 +1,4 @@
-"""Every report with reference SQL gives the same rows as the SQL run in DuckDB."""
+"""Every report with expected-result SQL gives the same rows as the SQL run in DuckDB."""
 
 import pytest
 
@@ -53,14 +53,14 @@ ORDERED = {warehouse_reports.mart_preview}
 
 
 @pytest.mark.parametrize("report,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, duck, report, sql):
+def test_matches_expected_sql(spark, duck, report, sql):
     actual = spark_rows(report(spark, data_dir("sf0.01")))
     expected = duck_rows(duck, sql)
     assert_same(actual, expected, ordered=report in ORDERED)
 
 
 @pytest.mark.parametrize("report,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, duck_odd, report, sql):
+def test_matches_expected_sql_on_odd_rows(spark, duck_odd, report, sql):
     """The small copy of the tables with NULLs, repeated rows and repeated keys."""
     actual = spark_rows(report(spark, f"{data_root()}/odd"))
     expected = duck_rows(duck_odd, sql)
@@ -75,7 +75,7 @@ STORE_CASES = [
 
 
 @pytest.mark.parametrize("report,sql", STORE_CASES, ids=[c[0].__name__ for c in STORE_CASES])
-def test_store_dependent_reports_match_reference_sql(spark, duck, report, sql):
+def test_store_dependent_reports_match_expected_sql(spark, duck, report, sql):
     assert_same(spark_rows(report(spark, data_dir("sf0.01"))), duck_rows(duck, sql))
 
 
@@ -94,7 +94,7 @@ JOB_CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 @pytest.mark.parametrize("report,sql", JOB_CASES, ids=[c[0].__name__ for c in JOB_CASES])
-def test_jobs_match_reference_sql(spark, report, sql, scale):
+def test_jobs_match_expected_sql(spark, report, sql, scale):
     """At sf0.001 the example date passes its gates; at sf0.01 it fails them."""
     duck = duck_for(data_dir(scale))
     assert_same(spark_rows(report(spark, data_dir(scale))), duck_rows(duck, sql))
