@@ -8,6 +8,7 @@ these settings keep that machinery on and sized for large inputs:
   partitioned writes;
 * scan splits and post-shuffle partitions aim at a few hundred megabytes,
   which fit executor memory and keep task counts manageable on large inputs;
+* streaming state lives in RocksDB, so large key sets do not sit on the heap;
 * broadcast joins stay limited to sides Spark measures below the threshold
   (the run calendar, per-file and per-date aggregates), with a sort-merge or
   shuffled hash join beyond it.
@@ -23,6 +24,11 @@ LARGE_INPUT_SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # Streaming state (dedup keys, per-date counts) kept in RocksDB on local
+    # disk and checkpointed, instead of on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 # Bytes of shuffle data one post-shuffle partition should hold.
