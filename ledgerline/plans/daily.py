@@ -14,6 +14,7 @@ jobs over the input tables in fresh output folders under the session's
 checkpoint directory.
 """
 
+import logging
 import warnings
 from dataclasses import dataclass
 
@@ -35,6 +36,9 @@ VERIFY_SCHEMA = "date date, clean_rows bigint, ok boolean"
 MART_SCHEMA = "order_date date, store_id string, orders bigint, units_sold bigint, revenue decimal(31,2)"
 
 
+log = logging.getLogger("ledgerline.daily")
+
+
 class GateFailure(RuntimeError):
     """A date failed a gate; nothing was written for it."""
 
@@ -90,6 +94,10 @@ def clean_date(
     try:
         counts = audit_ops.audit_by_date(tagged).collect()
         outcome = _outcome(run_date, counts[0] if counts else None, threshold)
+        log.info(
+            "clean date=%s total=%d clean=%d rejected=%d duplicates_removed=%d verdict=%s",
+            outcome.date, outcome.total, outcome.clean, outcome.rejected, outcome.duplicates_removed, outcome.verdict,
+        )
         if outcome.verdict != audit_ops.VERDICT_OK:
             raise GateFailure(outcome)
         clean = dedup.keep_one_per_order(validate.valid_rows(tagged))
@@ -145,6 +153,9 @@ def backfill(
             audit_ops.verdict(F.col("total"), F.col("rejected"), threshold).alias("verdict"),
         )
         verdict_rows = verdicts.collect()  # one small row per date of the range
+        for r in verdict_rows:
+            if r["verdict"] != audit_ops.VERDICT_OK:
+                log.warning("backfill date=%s failed: %s (total=%d, rejected=%d)", r["date"], r["verdict"], r["total"], r["rejected"])
         ok = [r for r in verdict_rows if r["verdict"] == audit_ops.VERDICT_OK]
         ok_dates = [r["date"] for r in ok]
         if ok_dates:

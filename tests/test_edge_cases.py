@@ -107,3 +107,11 @@ def test_freshness_boundary(spark):
     assert quality.source_freshness(older, now).collect()[0]["status"] == "warn"
     empty = exactly.where(F.lit(False))
     assert quality.source_freshness(empty, now).collect()[0]["status"] == "warn"
+
+
+def test_clean_date_logs_its_audit(spark, caplog):
+    import logging
+
+    with caplog.at_level(logging.INFO, logger="ledgerline.daily"):
+        daily.clean_date(spark, orders(spark, 10, 0), DAY, daily.OrderLake.fresh(spark))
+    assert "total=10 clean=10 rejected=0 duplicates_removed=0 verdict=ok" in caplog.text
