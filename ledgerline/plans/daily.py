@@ -153,9 +153,6 @@ def backfill(
             audit_ops.verdict(F.col("total"), F.col("rejected"), threshold).alias("verdict"),
         )
         verdict_rows = verdicts.collect()  # one small row per date of the range
-        for r in verdict_rows:
-            if r["verdict"] != audit_ops.VERDICT_OK:
-                log.warning("backfill date=%s failed: %s (total=%d, rejected=%d)", r["date"], r["verdict"], r["total"], r["rejected"])
         ok = [r for r in verdict_rows if r["verdict"] == audit_ops.VERDICT_OK]
         ok_dates = [r["date"] for r in ok]
         if ok_dates:
@@ -166,6 +163,12 @@ def backfill(
             lake.overwrite_dates(rejected, lake_paths.quarantine_root)
             no_rejects = [r["date"] for r in ok if r["rejected"] == 0]
             lake.empty_dates(rejected, lake_paths.quarantine_root, no_rejects)
+        # Failed dates are reported after the passing ones are written.
+        for r in verdict_rows:
+            if r["verdict"] != audit_ops.VERDICT_OK:
+                log.warning(
+                    "backfill date=%s failed: %s (total=%d, rejected=%d)", r["date"], r["verdict"], r["total"], r["rejected"]
+                )
         return spark.createDataFrame(verdict_rows, verdicts.schema)
     finally:
         tagged.unpersist()
