@@ -1,4 +1,4 @@
-"""The daily order jobs: clean a date, verify it, load it, rebuild and test the mart.
+"""The daily order jobs: clean a date, verify it, load it, refresh and test the mart.
 
 ``clean_date`` is the cleaning job for one folder date: it types and tags the
 date's rows, computes the audit counts in one aggregate, applies the gates
@@ -7,7 +7,9 @@ replaces the date's clean partition with one row per valid order id and the
 date's quarantine partition with the rejected rows and their reasons.
 ``backfill`` does the same for a range of dates in one job with the same
 per-date outcome. The tagged rows are persisted while the audit and both writes
-read them, so the input is scanned once.
+read them, so the input is scanned once. ``load_date`` replaces the loaded
+date's rows in the warehouse sales table (rerun-safe), and ``refresh_mart``
+recomputes the mart partitions of the order dates the load touched.
 
 The report functions at the bottom take ``(spark, data_dir)`` and run these
 jobs over the input tables in fresh output folders under the session's
@@ -270,10 +272,11 @@ def nightly_run(
     load_time,
     now,
 ) -> DataFrame:
-    """Clean, verify, load, stage, rebuild and test the mart for one date.
+    """Clean, verify, load, stage, refresh and test the mart for one date.
 
     Any failure stops the run; a failed data test raises after the mart is
-    published. Freshness is only reported, as a warning.
+    published. Staged rows are tested on the dates the load changed, the mart
+    in full. Freshness is only reported, as a warning.
     """
     clean_date(spark, rows, run_date, lake_paths)
     verify_clean_date(spark, lake_paths, run_date)

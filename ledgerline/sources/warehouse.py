@@ -5,7 +5,9 @@ date of its order time (NULL when the time is missing or unparsable). Replacing
 the rows of one order date is then a dynamic partition overwrite: the new
 content of every touched partition is computed, staged in the shared work
 folder to cut lineage from the table being replaced, and written back in one
-job commit, which swaps exactly those partitions.
+job commit, which swaps exactly those partitions. Each row also keeps the run
+date that loaded it (``run_date``, bookkeeping outside the seven-column sales
+contract), so reloading a date replaces everything its earlier load wrote.
 """
 
 from pyspark.sql import DataFrame, SparkSession
