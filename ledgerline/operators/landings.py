@@ -42,9 +42,9 @@ def missing_input_dates(calendar: DataFrame, files: DataFrame) -> DataFrame:
     return missing.select("run_date", "first_landed_at")
 
 
-def file_arrivals(files: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per folder date: landings, first and last landing, and whether the first beat the deadline."""
-    firsts = first_landings(files)
+def file_arrivals(firsts: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per folder date (from :func:`first_landings`): landings, first and last landing,
+    and whether the first beat the run's deadline (NULL for a date off the calendar)."""
     joined = firsts.join(calendar, firsts["folder_date"] == calendar["run_date"], "left")
     return joined.select(
         "folder_date",

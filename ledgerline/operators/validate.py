@@ -84,8 +84,3 @@ def typed_orders(rows: DataFrame) -> DataFrame:
 
 def tagged_orders(rows: DataFrame) -> DataFrame:
     return tag_reject_reasons(typed_orders(rows))
-
-
-def order_text(df: DataFrame) -> DataFrame:
-    """The eight order columns of a frame, in file order."""
-    return df.select(*ORDER_COLUMNS)
