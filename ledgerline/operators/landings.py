@@ -9,7 +9,7 @@ file name before any join.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.timestamps import hours_between
+from ledgerline.functions.timestamps import hours_between, parse_order_ts
 
 
 def late_file_landings(files: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -87,3 +87,23 @@ def empty_input_gate(calendar: DataFrame, rows: DataFrame) -> DataFrame:
     joined = calendar.join(counts, calendar["run_date"] == counts["folder_date"], "left")
     total = F.coalesce(F.col("_total"), F.lit(0)).cast("long")
     return joined.select("run_date", total.alias("total"), (total > 0).alias("has_input"))
+
+
+def order_landing_latency(valid: DataFrame, files: DataFrame) -> DataFrame:
+    """Per folder date: valid rows, how many have both an order time and a landed file, and the
+    mean, smallest and largest hours from order time to the first landing of the carrying file.
+
+    Landings are reduced to one row per file before the join, so the joined
+    side grows with the number of files, not rows.
+    """
+    first = files.groupBy("file_name").agg(F.min("landed_at").alias("_landed"))
+    timed = valid.join(first, "file_name", "left").select(
+        "date", hours_between(parse_order_ts(F.col("order_ts")), F.col("_landed")).alias("_hours")
+    )
+    return timed.groupBy("date").agg(
+        F.count(F.lit(1)).alias("valid_rows"),
+        F.count("_hours").alias("timed_rows"),
+        F.avg("_hours").alias("mean_hours"),
+        F.min("_hours").alias("min_hours"),
+        F.max("_hours").alias("max_hours"),
+    )

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.stores import store_code
 from ledgerline.operators import landings
+from ledgerline.operators import validate
+from ledgerline.plans.feed import VALID_ORDERS_SQL
 from ledgerline.plans.store_sql import store_codes_sql
 from ledgerline.sources import tables
 
@@ -78,3 +80,27 @@ def store_code_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store of every distinct non-empty order id."""
     ids = tables.order_rows(spark, data_dir).where(F.col("order_id").isNotNull() & (F.col("order_id") != ""))
     return ids.select("order_id").distinct().select("order_id", store_code(F.col("order_id")).alias("store_id"))
+
+
+ORDER_LANDING_LATENCY_SQL = f"""
+SELECT v.date, count(*) AS valid_rows, count(h) AS timed_rows, avg(h) AS mean_hours, min(h) AS min_hours,
+       max(h) AS max_hours
+FROM (
+  SELECT date, epoch_us(f.landed - CASE WHEN regexp_full_match(order_ts,
+           '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,9}})?(Z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)?')
+         THEN TRY_CAST(regexp_replace(order_ts, '(Z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)$', '') AS TIMESTAMP) END)
+         / 3600000000.0 AS h
+  FROM ({VALID_ORDERS_SQL.replace("folder_date AS date", "folder_date AS date, file_name").replace(
+      "customer_email, date", "customer_email, date, file_name")}) AS v
+  LEFT JOIN (SELECT file_name, min(landed_at) AS landed FROM order_files GROUP BY file_name) AS f
+    ON f.file_name = v.file_name
+) AS v
+GROUP BY v.date
+"""
+
+
+def order_landing_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours from order time to the landing of the carrying file, per folder date."""
+    rows = tables.order_rows(spark, data_dir)
+    valid = validate.valid_rows(validate.tag_reject_reasons(validate.type_order_cells(rows, keep=("file_name",))))
+    return landings.order_landing_latency(valid, tables.order_files(spark, data_dir))

@@ -46,6 +46,7 @@ CASES = [
     (landing_reports.order_rows_by_file, landing_reports.ORDER_ROWS_BY_FILE_SQL),
     (landing_reports.empty_input_gate, landing_reports.EMPTY_INPUT_GATE_SQL),
     (feed.rejects_by_file, feed.REJECTS_BY_FILE_SQL),
+    (landing_reports.order_landing_latency, landing_reports.ORDER_LANDING_LATENCY_SQL),
     (warehouse_reports.store_daily_revenue_change, warehouse_reports.STORE_DAILY_REVENUE_CHANGE_SQL),
 ]
 
