@@ -93,9 +93,9 @@ JOB_CASES = [
 ]
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("report,sql", JOB_CASES, ids=[c[0].__name__ for c in JOB_CASES])
 def test_jobs_match_expected_sql(spark, report, sql, scale):
-    """At sf0.001 the example date passes its gates; at sf0.01 it fails them."""
-    duck = duck_for(data_dir(scale))
-    assert_same(spark_rows(report(spark, data_dir(scale))), duck_rows(duck, sql))
+    """At sf0.001 the example date passes its gates; at sf0.01 and on the odd tables it fails them."""
+    folder = f"{data_root()}/{scale}"
+    assert_same(spark_rows(report(spark, folder)), duck_rows(duck_for(folder), sql))
