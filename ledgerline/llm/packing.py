@@ -28,7 +28,7 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 #: Tokens by which a document is indexed and searched.
 TELLING_TOKENS = 24
 #: Words whose tokens a Python worker remembers.
-MOST_WORDS = 900_000
+MOST_WORDS = 1_400_000
 
 PIECES = (
     "doc_id {doc_id}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -50,24 +50,34 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.words: dict[bytes, bytes] = {}
-
-    def _learn(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
-        self.words.update((w, np.array(x.ids, np.uint32).tobytes()) for w, x in zip(words, found, strict=True))
+        vocabulary = self.tokenizer.get_vocab()
+        self.ending = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ending[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Encode new words. Plain words go together in one text, where each ends with an ending token."""
+        plain = [w for w in words if w.decode("utf-8", "replace").isalpha()]
+        ids = self._encode([b" ".join(plain)])[0]
+        ends = np.flatnonzero(self.ending[ids]) + 1
+        if len(ends) == len(plain):
+            raw, cuts = ids.tobytes(), [0, *(4 * ends).tolist()]
+            self.words.update((w, raw[a:b]) for w, a, b in zip(plain, cuts, cuts[1:], strict=False))
+            words = words.difference(plain)
+        rest = list(words)
+        self.words.update((w, x.tobytes()) for w, x in zip(rest, self._encode(rest), strict=True))
+
+    def _encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        texts = [text.decode("utf-8", "replace") for text in texts]
+        return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         if len(self.words) > MOST_WORDS:
             self.words.clear()
-        docs = [text.split() for text in texts]
-        new = set().union(*docs) - self.words.keys()
-        plain = {}
-        for word in new:
-            stem = word[:-1] if word[-1:] in b",." and word[-2:-1].isalpha() else word
-            plain[word] = stem.lower() if stem.isascii() else stem, word[len(stem) :]
-        self._learn(list({x for pair in plain.values() for x in pair if x} - self.words.keys()))
-        self.words[b""] = b""
-        for word, (stem, mark) in plain.items():
-            self.words[word] = self.words[stem] + self.words[mark]
+        docs = [text.lower().split() for text in texts]
+        new = set().union(*docs).difference(self.words)
+        marked = {w for w in new if w[-1] in b",." and w[-2:-1].isalpha()}
+        self._learn((new - marked).union((w[:-1] for w in marked), (b",", b".")).difference(self.words))
+        self.words.update({w: self.words[w[:-1]] + self.words[w[-1:]] for w in marked})
         return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.uint32) for words in docs]
 
 
