@@ -109,7 +109,7 @@ def revealing_terms(docs: DataFrame, nearby: DataFrame) -> DataFrame:
     )
     pairs = stored(pairs.where(F.col("texts") >= LEAST_TEXTS), "entity-terms")
     words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term")
-    seen = docs.select(words).join(pairs.select("term").distinct(), "term").groupBy("term").agg(F.count("*").alias("seen"))
+    seen = docs.select(words).groupBy("term").agg(F.count("*").alias("seen"))
     return pairs.join(seen, "term").where(F.col("together") >= DISCLOSURE * F.col("seen")).select("entity", "term")
 
 
