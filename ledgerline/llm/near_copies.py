@@ -20,7 +20,6 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -102,7 +101,7 @@ def _linked(sets: list[np.ndarray], split: int, threshold: float) -> tuple[np.nd
     common = np.zeros((len(sizes[left]), len(sizes[right])), np.float32)
     for start in range(0, column.max(initial=-1) + 1, 2048):
         part = slice(*np.searchsorted(column, [start, start + 2048]))
-        has = np.zeros((len(sets), 2048), np.float32)
+        has = np.zeros((len(sets), min(column[-1] + 1 - start, 2048)), np.float32)
         has[row[part], column[part] - start] = 1
         common += has[left] @ has[right].T
     enough = common >= threshold * (sizes[left][:, None] + sizes[right] - common) - 1e-3
@@ -110,34 +109,60 @@ def _linked(sets: list[np.ndarray], split: int, threshold: float) -> tuple[np.nd
     return a, b + split
 
 
-def verify(bucket: pd.DataFrame) -> pd.DataFrame:
-    """Links between the texts of one bucket, or of two of its blocks.
+def verify(
+    band: int, split: int, keys: np.ndarray, copies: np.ndarray, bands: np.ndarray, sets: list[np.ndarray]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Texts of one bucket with links, a text of their group, and the number of linked documents.
 
-    A pair that already met in an earlier band is left to that band.
+    ``split`` divides two blocks of a large bucket. A pair that met in an earlier band is left to that band.
     """
-    bucket = bucket.drop_duplicates("key").sort_values("block", kind="stable")
-    band, own, other = (int(bucket[c].iloc[0]) for c in ("band", "low", "high"))
-    split = 0 if own == other else int((bucket["block"] == own).sum())
-    empty = pd.DataFrame({"key": [], "root": [], "links": []}).astype("int64")
-    if len(bucket) < 2 or own != other and split in (0, len(bucket)):
-        return empty
-    a, b = _linked([np.frombuffer(x, np.uint32) for x in bucket["shingles"]], split, THRESHOLD)
-    earlier = np.stack(bucket["bands"].to_numpy())[:, :band]
-    new = np.ones(len(a), bool)
-    for k in range(band):
-        new &= earlier[a, k] != earlier[b, k]
+    met = lambda a, b: (bands[a, :band] == bands[b, :band]).any(-1)
+    if len(keys) <= 64:
+        a, b = np.triu_indices(len(keys), 1)
+        if met(a, b).all():
+            return keys[:0], keys[:0], copies[:0]
+    a, b = _linked(sets, split, THRESHOLD)
+    new = ~met(a, b)
     a, b = a[new], b[new]
-    copies, key = bucket["copies"].to_numpy(), bucket["key"].to_numpy()
-    links = np.bincount(a, copies[b], len(key)) + np.bincount(b, copies[a], len(key))
-    root = np.arange(len(key))
-    while True:
+    links = np.bincount(a, copies[b], len(keys)) + np.bincount(b, copies[a], len(keys))
+    root, before = np.arange(len(keys)), None
+    while before is None or (root != before).any():
         before = root.copy()
         np.minimum.at(root, b, root[a])
         np.minimum.at(root, a, root[b])
-        if (root == before).all():
-            break
     has = links > 0
-    return pd.DataFrame({"key": key[has], "root": key[root[has]], "links": links[has].astype("int64")}) if has.any() else empty
+    return keys[has], keys[root[has]], links[has].astype(np.int64)
+
+
+def verify_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Verify buckets whose rows follow each other; one may go on in the next batch."""
+    rest: pa.Table | None = None
+
+    def checked(rows: pa.Table, ends: np.ndarray) -> pa.RecordBatch:
+        number = lambda name: rows[name].to_numpy()
+        band, key, copies, own = number("band"), number("key"), number("copies"), number("block") != number("low")
+        bands = rows["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+        sets, found = rows["shingles"].to_pylist(), []
+        for start, end in zip([0, *ends[:-1]], ends, strict=True):
+            at = start + np.unique(key[start:end], return_index=True)[1]
+            at = at[np.argsort(own[at], kind="stable")]
+            split = int((~own[at]).sum()) if number("low")[start] != number("high")[start] else 0
+            if len(at) > 1 and split < len(at) and (split or not own[at].any()):
+                shingle_sets = [np.frombuffer(sets[i], np.uint32) for i in at]
+                found.append(verify(band[start], split, key[at], copies[at], bands[at], shingle_sets))
+        columns = [np.concatenate([np.zeros(0, np.int64), *x]) for x in zip(*found, strict=True)] or [np.zeros(0, np.int64)] * 3
+        return pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["key", "root", "links"])
+
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = pa.concat_tables([rest, rows]) if rest else rows
+        names = np.column_stack([rows[c].to_numpy() for c in ("band", "value", "low", "high")])
+        ends = np.flatnonzero((names[1:] != names[:-1]).any(1)) + 1
+        if len(ends):
+            yield checked(rows.slice(0, ends[-1]), ends)
+        rest = rows.slice(ends[-1] if len(ends) else 0)
+    if rest:
+        yield checked(rest, np.array([len(rest)]))
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -185,7 +210,8 @@ def link(docs: DataFrame) -> DataFrame:
     members = members.withColumn("block", F.pmod(F.xxhash64("key"), "parts").cast("int"))
     members = members.withColumn("against", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     members = members.withColumns({"low": F.least("block", "against"), "high": F.greatest("block", "against")})
-    found = members.groupBy("band", "value", "low", "high").applyInPandas(verify, "key long, root long, links long")
+    bucket = ["band", "value", "low", "high"]
+    found = members.repartition(*bucket).sortWithinPartitions(*bucket).mapInArrow(verify_buckets, "key long, root long, links long")
     found = stored(found, "linked-texts")
     links = found.groupBy("key").agg(F.sum("links").alias("links"))
     classes = components(found.where("key <> root").select("key", "root")).join(texts.select("key", "doc_id"), "key")
