@@ -152,7 +152,8 @@ def train_states(texts: DataFrame, prior: np.ndarray) -> HiddenMarkovModel:
         prior[:, None] * draw.uniform(0.5, 1.5, (CLASSES, STATES)),
     )
     model.emit /= model.emit.sum(0)
-    for row in texts.orderBy("block").select(columns).limit(1).toArrow().to_pylist():
+    first = texts.agg(F.min("block")).first()[0]
+    for row in texts.where(F.col("block") == first).select(columns).toArrow().to_pylist():
         sample = unpack(row)[:WARM_TOKENS]
         for _ in range(WARM_PASSES if len(sample) else 0):
             model = HiddenMarkovModel.from_counts(model.expected_counts(sample), prior)
