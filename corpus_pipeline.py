@@ -24,6 +24,8 @@ from ledgerline.llm.common import documents, labelled_sample, labels, remainder
 #: A document is dropped from this toxicity on, or under this quality.
 TOXIC_FROM = 0.5
 GOOD_FROM = 0.5
+#: Python workers serve all stages, so packing remembers fewer words here than on its own.
+PACKING_WORDS = 250_000
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -54,7 +56,7 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return packing.pack(docs, packing.vocabulary())
+    return packing.pack(docs, packing.vocabulary(), most_words=PACKING_WORDS)
 
 
 STAGES = [

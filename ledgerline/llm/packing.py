@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 from ledgerline.llm.common import as_bytes, blocks, documents
 
 WINDOW = 2048
-SHARD_TOKENS = 4_000_000
+SHARD_TOKENS = 2_000_000
 END_ID = 1
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Tokens by which a document is indexed and searched.
 TELLING_TOKENS = 24
 #: Words whose tokens a Python worker remembers.
-MOST_WORDS = 1_400_000
+MOST_WORDS = 1_200_000
 
 PIECES = (
     "doc_id {doc_id}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -70,8 +70,8 @@ class WordTokenizer:
         texts = [text.decode("utf-8", "replace") for text in texts]
         return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        if len(self.words) > MOST_WORDS:
+    def encode(self, texts: list[bytes], most_words: int = MOST_WORDS) -> list[np.ndarray]:
+        if len(self.words) > most_words:
             self.words.clear()
         docs = [text.lower().split() for text in texts]
         new = set().union(*docs).difference(self.words)
@@ -151,12 +151,14 @@ def related_order(docs: list[np.ndarray], room: int, window: int = WINDOW) -> li
     return order
 
 
-def pack(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID, window: int = WINDOW) -> DataFrame:
+def pack(
+    docs: DataFrame, tokenizer_file: str, end_id: int = END_ID, window: int = WINDOW, most_words: int = MOST_WORDS
+) -> DataFrame:
     """Cut and place the tokens of all documents; one row for each piece.
 
     ``ids`` has the piece's tokens as little-endian 32-bit integers, ``start`` counts the document's
     tokens before it, and ``sequence_id`` and ``offset`` say where it lies. ``doc_tokens`` is the length
-    of the whole document with its end token.
+    of the whole document with its end token. ``most_words`` trades a worker's memory for time.
     """
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,7 +184,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID, window: int
         for batch in batches:
             texts = as_bytes(batch["text"])
             for part in blocks(map(len, texts)):
-                new = [np.concatenate([x, end]) for x in words.encode(texts[part])]
+                new = [np.concatenate([x, end]) for x in words.encode(texts[part], most_words)]
                 ids.append(batch["doc_id"][part.start : part.stop])
                 shard += new
                 total += sum(map(len, new))

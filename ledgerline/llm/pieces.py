@@ -6,8 +6,8 @@ only for characters without a piece. In a vocabulary made by merging, a piece ma
 merging their joined text gives exactly those two. Sequences whose neighbours all pass this test are
 exactly what merging gives, so all other arcs have infinite weight and the shortest path is the encoding.
 
-No piece has a ``▁`` after another character, so paths meet before each run of spaces. Every distinct word
-is therefore composed once and its path remembered.
+No piece has a ``▁`` after another character, or a comma or full stop after a letter, so paths meet there.
+Every distinct word is therefore composed once and its path remembered.
 
 A null or empty text has no pieces. Decoding gives the text back, except for a literal ``▁``, which becomes
 a space. Repeated rows give repeated results.
@@ -25,7 +25,7 @@ from ledgerline.llm.common import as_bytes, blocks, documents
 
 MODEL_FILE = "piece_bpe_32k.model"
 #: Words, and pairs of pieces, that a Python worker remembers.
-MOST_WORDS = 700_000
+MOST_WORDS = 1_200_000
 
 
 class PieceTransducer:
@@ -48,6 +48,8 @@ class PieceTransducer:
                 self.text.append(piece.replace("▁", " ").encode())
         if any("▁" in piece.lstrip("▁") or "\n" in piece for piece in self.ids):
             raise ValueError(f"{path} has pieces that cross words, which is not supported")
+        if any(re.search(r"[A-Za-z][,.]", piece) for piece in self.ids):
+            raise ValueError(f"{path} has pieces that join a letter and a mark, which is not supported")
         self.longest = max(map(len, self.ids))
         self.allowed: dict[tuple[str, str], bool] = {}
         self.words: dict[bytes, bytes] = {}
@@ -96,9 +98,12 @@ class PieceTransducer:
         if len(self.allowed) > MOST_WORDS:
             self.allowed.clear()
         docs = [re.findall(rb" +[^ \n]*|\n[^ \n]*", b" " + text if text else b"") for text in texts]
-        for word in set().union(*docs) - self.words.keys():
+        new = set().union(*docs).difference(self.words)
+        marked = {w for w in new if w[-1] in b",." and w[-2:-1].isalpha()}
+        for word in (new - marked).union((w[:-1] for w in marked), (b",", b".")).difference(self.words):
             path = self.shortest_path(word.decode("utf-8", "replace").replace(" ", "▁"))
             self.words[word] = np.array(path, np.int32).tobytes()
+        self.words.update({w: self.words[w[:-1]] + self.words[w[-1:]] for w in marked})
         return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32) for words in docs]
 
     def decode(self, ids: np.ndarray) -> bytes:
