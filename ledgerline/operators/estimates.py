@@ -2,8 +2,7 @@
 
 * Distinct counts use HyperLogLog++ (``approx_count_distinct``), whose state per
   group is a fixed-size register array merged map-side, so no group's values
-  are ever gathered. Groups whose estimate is small are recounted exactly from
-  their own rows, so small counts are exact.
+  are ever gathered. Counts that must be exact for small groups use a theta sketch.
 * Quantiles use ``percentile_approx`` (a mergeable quantile summary) with a rank
   error of ``1/accuracy`` of the group size.
 * Heavy hitters come from a frequent-items sketch (``approx_top_k``) of bounded
@@ -22,26 +21,14 @@ from ledgerline.schemas import REVENUE_TYPE
 HASH_SPACE = 1 << 53
 
 
-def approx_distinct_per_group(
-    rows: DataFrame, group: str, value: str, name: str, rsd: float = 0.02, exact_below: int = 100
-) -> DataFrame:
-    """Estimated distinct ``value`` per ``group``; exact for groups under ``exact_below``.
+def approx_distinct_per_group(rows: DataFrame, group: str, value: str, name: str, log_size: int = 12) -> DataFrame:
+    """Estimated distinct ``value`` per ``group``, from one sketch per group.
 
-    Groups whose estimate is under twice the bound (a margin of many standard
-    errors) are recounted exactly; their rows are few by construction.
+    A theta sketch of ``2 ** log_size`` entries is exact until it is full, so small groups are exact, and
+    larger ones have a standard error of about ``2 ** (-log_size / 2)``.
     """
-    estimated = rows.groupBy(group).agg(F.approx_count_distinct(value, rsd).alias("_estimate"))
-    small = estimated.where(F.col("_estimate") < 2 * exact_below).select(group)
-    exact = (
-        rows.join(small, group, "left_semi")
-        .select(group, value)
-        .distinct()
-        .groupBy(group)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return estimated.join(exact, group, "left").select(
-        group, F.coalesce(F.col("_exact"), F.col("_estimate")).cast("long").alias(name)
-    )
+    count = F.theta_sketch_estimate(F.theta_sketch_agg(value, log_size))
+    return rows.groupBy(group).agg(F.coalesce(count, F.lit(0)).cast("long").alias(name))
 
 
 def approx_orders_units_revenue(staged: DataFrame, keys: list[str], rsd: float = 0.02) -> DataFrame:

@@ -50,7 +50,8 @@ def read_dates(spark: SparkSession, root: str, schema: T.StructType | None = Non
     """Read a whole date-partitioned output; with ``schema``, no rows when nothing was written yet."""
     if schema is not None and not path_exists(spark, root):
         return spark.createDataFrame([], schema)
-    return spark.read.option("basePath", root).parquet(root)
+    reader = spark.read.option("basePath", root)
+    return (reader.schema(schema) if schema is not None else reader).parquet(root)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -1,14 +1,11 @@
 """Where jobs put the files they write for themselves.
 
 Jobs that write outputs or cut lineage use a folder under the session's
-checkpoint directory (``spark.checkpoint.dir``), which on a cluster is shared
-storage every executor can reach. When the session has none and runs in local
-mode, a fresh local folder is used instead; on a cluster an unset checkpoint
-directory is an error, because a machine-local folder would not be visible to
-other executors.
+checkpoint directory (``spark.checkpoint.dir``), or, when it has none, under its
+warehouse directory. On a cluster both are shared storage that every executor
+can reach.
 """
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,14 +14,10 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set up when needed."""
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="ledgerline-")
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
-    return sc.getCheckpointDir() or root
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints")
+    return sc.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
