@@ -81,6 +81,8 @@ class PieceTransducer:
                 piece = word[start:end]
                 if piece in self.ids and cost[start] < best[0] and self.may_follow(last[start], piece):
                     best = cost[start], piece, (start, [self.ids[piece]])
+                    if not cost[start]:
+                        break
             raw = word[end - 1].encode("utf-8", "replace")
             if cost[end - 1] + len(raw) < best[0]:
                 best = cost[end - 1] + len(raw), "", (end - 1, [self.fallback[b] for b in raw])
