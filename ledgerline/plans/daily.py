@@ -28,8 +28,8 @@ from ledgerline.operators import audit as audit_ops
 from ledgerline.operators import dedup, marts, quality, sales, validate
 from ledgerline.plans import feed as _feed
 from ledgerline.plans.defaults import EXAMPLE_LOAD_TIME, EXAMPLE_NOW, EXAMPLE_RUN_DATE
-from ledgerline.schemas import MART_COLUMNS, TYPED_ORDER_COLUMNS
-from ledgerline.sources import lake, tables, warehouse
+from ledgerline.schemas import MART_COLUMNS, TYPED_ORDER_COLUMNS, TYPED_ORDER_SCHEMA
+from ledgerline.sources import lake, order_csv, tables, warehouse
 from ledgerline.workspace import fresh_folder
 
 
@@ -110,6 +110,21 @@ def clean_date(
         tagged.unpersist()
 
 
+def clean_landed_date(
+    spark: SparkSession,
+    landed_root: str,
+    run_date,
+    lake_paths: OrderLake,
+    threshold: float = audit_ops.DEFAULT_REJECT_THRESHOLD,
+) -> CleanOutcome:
+    """Clean one date from its folder of landed order CSV files; other folders are not read.
+
+    A missing folder has no input, like one whose files hold only headers.
+    """
+    rows = order_csv.read_landed_date(spark, landed_root, run_date)
+    return clean_date(spark, rows, run_date, lake_paths, threshold)
+
+
 def verify_clean_date(spark: SparkSession, lake_paths: OrderLake, run_date) -> DataFrame:
     """Reread a stored clean partition: one row (date, clean_rows, ok); fails when empty or missing."""
     if not lake.date_exists(spark, lake_paths.clean_root, run_date):
@@ -188,15 +203,33 @@ def load_date(
 
     Returns the order dates whose warehouse rows changed.
     """
-    clean = lake.read_date(spark, lake_paths.clean_root, run_date)
-    batch = sales.shape_sales(clean, load_time)
-    if batch.isEmpty():
-        raise quality.DataTestFailure(f"no clean rows to load for {run_date}")
-    database = table.split(".")[0] if "." in table else None
-    if database:
-        warehouse.ensure_namespace(spark, database)
+    return load_dates(spark, lake_paths, [run_date], table, load_time, on_mismatch)
+
+
+def load_dates(
+    spark: SparkSession,
+    lake_paths: OrderLake,
+    run_dates: list,
+    table: str,
+    load_time,
+    on_mismatch: str = "recreate",
+) -> list:
+    """Load several stored clean dates in one job, with the result of loading them one by one in order.
+
+    A date without clean rows fails the load before the table is touched.
+    """
+    clean = lake.read_dates(spark, lake_paths.clean_root, TYPED_ORDER_SCHEMA).where(
+        F.col("date").isin([F.lit(str(day)).cast("date") for day in run_dates])
+    )
+    found = {str(row[0]) for row in clean.select("date").distinct().collect()}
+    missing = sorted({str(day) for day in run_dates} - found)
+    if missing or not found:
+        raise quality.DataTestFailure(f"no clean rows to load for {', '.join(missing) or 'any date'}")
+    if "." in table:
+        warehouse.ensure_namespace(spark, table.split(".")[0])
     warehouse.reconcile_sales_schema(spark, table, on_mismatch)
-    return warehouse.replace_order_date(spark, table, batch, run_date)
+    batch = sales.shape_sales(clean, load_time, keep=(F.col("date").alias(warehouse.RUN_DATE),))
+    return warehouse.replace_order_dates(spark, table, batch, run_dates)
 
 
 def rebuild_mart(spark: SparkSession, sales_table: str, mart_table: str, view: str = "stg_sales") -> DataFrame:
@@ -211,29 +244,22 @@ def rebuild_mart(spark: SparkSession, sales_table: str, mart_table: str, view: s
 def refresh_mart(
     spark: SparkSession, sales_table: str, mart_table: str, order_dates: list, view: str = "stg_sales"
 ) -> DataFrame:
-    """Recompute the mart rows of ``order_dates`` only, or build the mart when it is missing.
+    """Bring the mart up to date with the sales table, of which ``order_dates`` changed.
 
-    The mart is partitioned by order date like the sales table, so a nightly
-    load that touched a few dates re-reads and replaces only those partitions
-    instead of the whole history. Staging is still published over the whole
-    table as a (lazy) view.
+    The mart is partitioned by order date like the sales table. The changed
+    dates, and dates that the mart does not have yet, are computed and replace
+    their partitions; dates without sales are dropped. The mart then equals a
+    full rebuild, but a nightly load reads only the few dates it touched.
+    Staging is still published over the whole table as a (lazy) view.
     """
-    if not spark.catalog.tableExists(mart_table):
-        return rebuild_mart(spark, sales_table, mart_table, view)
     sales.stage_sales(warehouse.read_sales(spark, sales_table)).createOrReplaceTempView(view)
-    fresh = marts.daily_store_sales(sales.stage_sales(warehouse.read_sales_on(spark, sales_table, order_dates)))
-    present = {str(r[0]) if r[0] is not None else None for r in fresh.select("order_date").distinct().collect()}
-    for day in order_dates:
-        if day not in present and day is not None:
-            spark.sql(f"ALTER TABLE {mart_table} DROP IF EXISTS PARTITION (order_date = DATE'{day}')")
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        columns = spark.table(mart_table).columns
-        fresh.select(*columns).write.insertInto(mart_table, overwrite=True)
-    finally:
-        spark.conf.set(key, previous)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {mart_table} ({MART_SCHEMA}) USING parquet PARTITIONED BY (order_date)")
+    sold = {(event_date,) for event_date, _ in warehouse.partitions(spark, sales_table)}
+    stored = warehouse.partitions(spark, mart_table)
+    due = [day for (day,) in (sold - stored) | {(day,) for day in order_dates}]
+    fresh = marts.daily_store_sales(sales.stage_sales(warehouse.read_sales_on(spark, sales_table, due)))
+    warehouse.overwrite_partitions(fresh.select(*spark.table(mart_table).columns), mart_table, "order_date")
+    warehouse.drop_partitions(spark, mart_table, stored - sold)
     return spark.table(mart_table).select(*MART_COLUMNS)
 
 

@@ -1,26 +1,26 @@
 """Warehouse tables in the Spark catalog.
 
 The sales table is a Parquet table partitioned by ``event_date``, the calendar
-date of its order time (NULL when the time is missing or unparsable). Replacing
-the rows of one order date is then a dynamic partition overwrite: the new
-content of every touched partition is computed, staged in the shared work
-folder to cut lineage from the table being replaced, and written back in one
-job commit, which swaps exactly those partitions. Each row also keeps the run
-date that loaded it (``run_date``, bookkeeping outside the seven-column sales
-contract), so reloading a date replaces everything its earlier load wrote.
+date of a row's order time (NULL when the time is missing or unparsable), and
+``run_date``, the run that loaded the row (NULL for a bulk load). Both are
+bookkeeping outside the seven-column sales contract. A load writes only
+partitions of its own run date and drops those that it replaces, so it never
+reads or rewrites rows of other runs, and finding what an earlier load of the
+same date wrote is a catalog listing.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.sales import event_date
 from ledgerline.schemas import SALES_COLUMNS, SALES_SCHEMA
-from ledgerline.workspace import fresh_folder
 
 EVENT_DATE = "event_date"
 RUN_DATE = "run_date"
 # Columns the warehouse keeps for its own loads, not part of the sales contract.
-BOOKKEEPING = (RUN_DATE, EVENT_DATE)
+BOOKKEEPING = [EVENT_DATE, RUN_DATE]
 
 ACTION_KEPT = "kept"
 ACTION_RECREATED = "recreated"
@@ -40,24 +40,46 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
 
-def table_columns(spark: SparkSession, table: str, ignore: tuple[str, ...] = BOOKKEEPING) -> list[str]:
-    """The table's column names in table order, without the load bookkeeping columns."""
-    return [c for c in spark.table(table).columns if c not in ignore]
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+
+
+def table_columns(spark: SparkSession, table: str) -> list[str]:
+    """The table's column names in table order, without the load bookkeeping of a partitioned sales table."""
+    own = BOOKKEEPING if EVENT_DATE in partition_columns(spark, table) else []
+    return [c for c in spark.table(table).columns if c not in own]
 
 
 def create_sales_table(spark: SparkSession, table: str) -> None:
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SALES_SCHEMA.fields)
     spark.sql(
-        f"CREATE TABLE {table} ({columns}, {RUN_DATE} date, {EVENT_DATE} date) "
-        f"USING parquet PARTITIONED BY ({EVENT_DATE})"
+        f"CREATE TABLE {table} ({columns}, {EVENT_DATE} date, {RUN_DATE} date) "
+        f"USING parquet PARTITIONED BY ({', '.join(BOOKKEEPING)})"
     )
 
 
+def partition_by_date(spark: SparkSession, table: str) -> str:
+    """Give a sales table of another layout the date partitions, keeping its rows.
+
+    The rows are copied to a new table, which then takes the name. The old table
+    stays under the returned name until its owner drops it.
+    """
+    suffix = uuid.uuid4().hex[:12]
+    copy, old = f"{table}_by_date_{suffix}", f"{table}_before_{suffix}"
+    rows = spark.table(table)
+    create_sales_table(spark, copy)
+    load_sales_rows(spark, copy, rows, F.col(RUN_DATE) if RUN_DATE in rows.columns else None)
+    spark.sql(f"ALTER TABLE {table} RENAME TO {old}")
+    spark.sql(f"ALTER TABLE {copy} RENAME TO {table}")
+    return old
+
+
 def reconcile_sales_schema(spark: SparkSession, table: str, on_mismatch: str = "recreate") -> tuple[list[str], str]:
     """Keep the table when its column names equal the contract as a set, else recreate it.
 
     Types and column order are ignored, and so are the load bookkeeping
-    columns. With ``on_mismatch="fail"`` a mismatch raises instead of dropping
+    columns. A kept table without the date partitions is converted to them
+    once. With ``on_mismatch="fail"`` a mismatch raises instead of dropping
     the table and its rows.
     """
     if not table_exists(spark, table):
@@ -65,6 +87,8 @@ def reconcile_sales_schema(spark: SparkSession, table: str, on_mismatch: str = "
         return [], ACTION_CREATED
     existing = table_columns(spark, table)
     if set(existing) == set(SALES_COLUMNS):
+        if partition_columns(spark, table) != BOOKKEEPING:
+            partition_by_date(spark, table)
         return existing, ACTION_KEPT
     if on_mismatch != "recreate":
         raise SchemaMismatch(f"{table} has columns {existing}, expected {SALES_COLUMNS}")
@@ -73,76 +97,82 @@ def reconcile_sales_schema(spark: SparkSession, table: str, on_mismatch: str = "
     return existing, ACTION_RECREATED
 
 
-def with_bookkeeping(sales: DataFrame, run_date=None) -> DataFrame:
-    """Sales rows with the run that loaded them and the date of their order time."""
+def with_bookkeeping(sales: DataFrame, run_date: Column | None = None) -> DataFrame:
+    """Sales rows in table order, with the date of their order time and the run that loaded them."""
     return sales.select(
-        *SALES_COLUMNS,
-        F.lit(None if run_date is None else str(run_date)).cast("date").alias(RUN_DATE),
+        *[F.col(f.name).cast(f.dataType) for f in SALES_SCHEMA.fields],
         event_date(F.col("order_ts")).alias(EVENT_DATE),
+        (F.lit(None) if run_date is None else run_date).cast("date").alias(RUN_DATE),
     )
 
 
-def _on_dates(column: str, dates: list):
-    dated = [d for d in dates if d is not None]
-    cond = F.col(column).isin([F.lit(str(d)).cast("date") for d in dated]) if dated else F.lit(False)
-    if any(d is None for d in dates):
-        cond = cond | F.col(column).isNull()
-    return cond
+def on_dates(column: str, dates: list) -> Column:
+    """Whether a date column holds one of ``dates``; ``None`` stands for NULL."""
+    found = F.coalesce(F.col(column).isin([F.lit(d).cast("date") for d in dates if d is not None]), F.lit(False))
+    return found | F.col(column).isNull() if None in dates else found
 
 
-def _dynamic_insert(spark: SparkSession, rows: DataFrame, table: str) -> None:
+def overwrite_partitions(rows: DataFrame, table: str, *clustered_by: str) -> None:
+    """Replace the table's partitions that ``rows`` has, in one commit; other partitions stay."""
+    spark = rows.sparkSession
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key)
     spark.conf.set(key, "dynamic")
     try:
-        rows.hint("rebalance", EVENT_DATE).write.insertInto(table, overwrite=True)
+        rows.hint("rebalance", *clustered_by).write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set(key, previous)
 
 
-def load_sales_rows(spark: SparkSession, table: str, rows: DataFrame) -> None:
-    """Append sales rows to their event-date partitions (bulk initial load, no run date)."""
-    columns = spark.table(table).columns
-    with_bookkeeping(rows).select(*columns).hint("rebalance", EVENT_DATE).write.insertInto(table)
+def partitions(spark: SparkSession, table: str) -> set[tuple[str | None, ...]]:
+    """The values of every partition in the catalog; ``None`` stands for NULL."""
+    names = [row[0] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    values = [[part.split("=", 1)[1] for part in name.split("/")] for name in names]
+    return {tuple(None if v in ("__HIVE_DEFAULT_PARTITION__", "null") else v for v in row) for row in values}
 
 
-def replace_order_date(spark: SparkSession, table: str, batch: DataFrame, day) -> list:
-    """Delete the rows whose order time falls on ``day`` and insert ``batch``, as one commit.
-
-    Batch rows with another order date (or none) are added to their partitions,
-    keeping the rows already there. Rows an earlier load of the same ``day``
-    wrote are replaced too, so rerunning a date never stores a row twice. The
-    new content of every touched partition is staged in the shared work folder
-    (cutting lineage from the table being replaced) and swapped in by one
-    dynamic partition overwrite; a touched partition left without rows is
-    dropped through the catalog. Returns the event dates whose partitions
-    changed (``None`` stands for rows without an order date).
+def drop_partitions(spark: SparkSession, table: str, dropped: set[tuple[str | None, ...]]) -> None:
+    if dropped:
+        columns = partition_columns(spark, table)
+        literal = lambda v: "NULL" if v is None else f"DATE'{v}'"
+        specs = [", ".join(f"{c} = {literal(v)}" for c, v in zip(columns, values, strict=True)) for values in dropped]
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS " + ", ".join(f"PARTITION ({spec})" for spec in specs))
+
+
+def load_sales_rows(spark: SparkSession, table: str, rows: DataFrame, run_date: Column | None = None) -> None:
+    """Append sales rows to their partitions (bulk load, by default without a run date)."""
+    with_bookkeeping(rows, run_date).hint("rebalance", EVENT_DATE).write.insertInto(table)
+
+
+def replace_order_dates(spark: SparkSession, table: str, batch: DataFrame, days: list) -> list:
+    """Replace the sales of ``days`` with ``batch``, whose ``run_date`` column names each row's run.
+
+    The result is that of loading one day after the other, in order: a day's load
+    deletes all rows whose order time falls on it and all rows that an earlier
+    load of the day wrote, then adds its own. Rows with another order date, or
+    none, are kept beside those of other runs.
+
+    New partitions are written, in one commit, before replaced ones are dropped.
+    A load that stops in between loses nothing, and loading again completes it.
+    Returns the event dates whose rows changed (``None`` for rows without one).
     """
-    batch = with_bookkeeping(batch, day)
-    current = spark.table(table)
-    day_value = F.lit(str(day)).cast("date")
-    earlier_load = current.where(F.col(RUN_DATE) == day_value)
-    # Each load writes its own files, so row-group statistics on run_date skip
-    # the files of every other load.
-    touched = {r[0] for r in batch.select(EVENT_DATE).distinct().collect()}
-    touched |= {r[0] for r in earlier_load.select(EVENT_DATE).distinct().collect()}
-    touched = sorted({str(d) if d is not None else None for d in touched} | {str(day)}, key=lambda d: (d is None, d or ""))
-    kept = current.where(
-        _on_dates(EVENT_DATE, touched)
-        & ~F.coalesce(F.col(EVENT_DATE) == day_value, F.lit(False))
-        & ~F.coalesce(F.col(RUN_DATE) == day_value, F.lit(False))
-    )
-    new_rows = kept.select(*current.columns).unionByName(batch.select(*current.columns))
-    staged_at = fresh_folder(spark, "sales-stage")
-    new_rows.write.parquet(staged_at)
-    staged = spark.read.parquet(staged_at)
-    present = {str(r[0]) if r[0] is not None else None for r in staged.select(EVENT_DATE).distinct().collect()}
-    for d in touched:
-        if d not in present:
-            spec = f"DATE'{d}'" if d is not None else "NULL"
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({EVENT_DATE} = {spec})")
-    _dynamic_insert(spark, staged.select(*current.columns), table)
-    return touched
+    days = {str(day) for day in days}
+    rows = with_bookkeeping(batch, F.col(RUN_DATE))
+    # A later day's load of the same range would delete these.
+    rows = rows.where(~(on_dates(EVENT_DATE, sorted(days)) & F.coalesce(F.col(EVENT_DATE) > F.col(RUN_DATE), F.lit(False))))
+    written = {
+        tuple(None if value is None else str(value) for value in row)
+        for row in rows.select(*BOOKKEEPING).distinct().collect()
+    }
+    overwrite_partitions(rows, table, *BOOKKEEPING)
+    replaced = {p for p in partitions(spark, table) if days.intersection(p)} - written
+    drop_partitions(spark, table, replaced)
+    return sorted(days.union(p[0] for p in written | replaced), key=lambda d: (d is None, d or ""))
+
+
+def replace_order_date(spark: SparkSession, table: str, batch: DataFrame, day) -> list:
+    """Replace the sales of one day; see ``replace_order_dates``."""
+    return replace_order_dates(spark, table, batch.withColumn(RUN_DATE, F.lit(str(day)).cast("date")), [day])
 
 
 def read_sales(spark: SparkSession, table: str) -> DataFrame:
@@ -151,7 +181,7 @@ def read_sales(spark: SparkSession, table: str) -> DataFrame:
 
 def read_sales_on(spark: SparkSession, table: str, event_dates: list) -> DataFrame:
     """Sales rows of the given event dates only; the filter prunes partitions."""
-    return spark.table(table).where(_on_dates(EVENT_DATE, event_dates)).select(*SALES_COLUMNS)
+    return spark.table(table).where(on_dates(EVENT_DATE, event_dates)).select(*SALES_COLUMNS)
 
 
 def replace_table(spark: SparkSession, rows: DataFrame, table: str) -> None:
