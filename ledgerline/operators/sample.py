@@ -49,7 +49,8 @@ def sample_hourly_sales(lines: DataFrame) -> DataFrame:
 def sample_line_amount_check(lines: DataFrame) -> DataFrame:
     """Lines whose amount is off quantity times price by more than half a cent, or
     whose order date is not the date of their order time."""
-    exact = F.col("quantity").cast("decimal(20,0)") * F.col("unit_price").cast(EXACT_TYPE)
+    # The widest types whose product Spark keeps in full.
+    exact = F.col("quantity").cast("decimal(10,0)") * F.col("unit_price").cast("decimal(27,16)")
     expected = F.round(exact, 2)
     off = F.abs(F.col("line_amount").cast(EXACT_TYPE) - expected) > F.lit(0.005).cast("decimal(10,3)")
     wrong_date = F.col("order_date") != F.col("ordered_at").cast("date")
@@ -84,10 +85,11 @@ def sample_store_share_by_week(lines: DataFrame) -> DataFrame:
     Windows run over the aggregated (week, store) rows, partitioned by week.
     """
     weekly = lines.groupBy(week_start(F.col("order_date")).alias("week_start"), "store_id").agg(
-        F.sum("line_amount").alias("revenue")
+        F.sum("line_amount").alias("revenue"), F.sum(F.col("line_amount").cast(EXACT_TYPE)).alias("_exact")
     )
     week = Window.partitionBy("week_start")
-    ranked = Window.partitionBy("week_start").orderBy(F.col("revenue").desc())
+    # A sum of doubles depends on the order of rows, which could swap equal stores.
+    ranked = Window.partitionBy("week_start").orderBy(F.col("_exact").desc())
     return weekly.select(
         "week_start",
         "store_id",

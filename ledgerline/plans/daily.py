@@ -6,8 +6,7 @@ date's rows, computes the audit counts in one aggregate, applies the gates
 replaces the date's clean partition with one row per valid order id and the
 date's quarantine partition with the rejected rows and their reasons.
 ``backfill`` does the same for a range of dates in one job with the same
-per-date outcome. The tagged rows are persisted while the audit and both writes
-read them, so the input is scanned once. ``load_date`` replaces the loaded
+per-date outcome, and ``backfill_to_mart`` also loads them. ``load_date`` replaces the loaded
 date's rows in the warehouse sales table (rerun-safe), and ``refresh_mart``
 recomputes the mart partitions of the order dates the load touched.
 
@@ -157,38 +156,35 @@ def backfill(
     # partitions of a partitioned source); the semi join keeps calendar dates only.
     bounded = rows.where(F.col("folder_date").between(F.lit(span["lo"]), F.lit(span["hi"])))
     in_range = bounded.join(dates.withColumnRenamed("date", "folder_date"), "folder_date", "left_semi")
-    # A range can be most of the feed, so the tagged rows go to executor disk
-    # rather than memory; a lost block is recomputed from the scan.
-    tagged = validate.tagged_orders(in_range).persist(StorageLevel.DISK_ONLY)
-    try:
-        counts = audit_ops.audit_by_date(tagged)
-        verdicts = dates.join(counts, "date", "left").select(
-            "date",
-            F.coalesce(F.col("total"), F.lit(0)).cast("long").alias("total"),
-            F.coalesce(F.col("clean"), F.lit(0)).cast("long").alias("clean"),
-            F.coalesce(F.col("rejected"), F.lit(0)).cast("long").alias("rejected"),
-            audit_ops.verdict(F.col("total"), F.col("rejected"), threshold).alias("verdict"),
-        )
-        verdict_rows = verdicts.collect()  # one small row per date of the range
-        ok = [r for r in verdict_rows if r["verdict"] == audit_ops.VERDICT_OK]
-        ok_dates = [r["date"] for r in ok]
-        if ok_dates:
-            passing = F.col("date").isin(ok_dates)
-            clean = dedup.keep_one_per_order(validate.valid_rows(tagged)).where(passing)
-            lake.overwrite_dates(clean, lake_paths.clean_root)
-            rejected = validate.rejected_rows(tagged).where(passing).select(*QUARANTINE_COLUMNS)
-            lake.overwrite_dates(rejected, lake_paths.quarantine_root)
-            no_rejects = [r["date"] for r in ok if r["rejected"] == 0]
-            lake.empty_dates(rejected, lake_paths.quarantine_root, no_rejects)
-        # Failed dates are reported after the passing ones are written.
-        for r in verdict_rows:
-            if r["verdict"] != audit_ops.VERDICT_OK:
-                log.warning(
-                    "backfill date=%s failed: %s (total=%d, rejected=%d)", r["date"], r["verdict"], r["total"], r["rejected"]
-                )
-        return spark.createDataFrame(verdict_rows, verdicts.schema)
-    finally:
-        tagged.unpersist()
+    # A range can be most of the feed, so nothing is kept: the audit scans the
+    # few columns that the rules need, and each write scans the rows again.
+    tagged = validate.tagged_orders(in_range)
+    counts = audit_ops.audit_by_date(tagged)
+    verdicts = dates.join(counts, "date", "left").select(
+        "date",
+        F.coalesce(F.col("total"), F.lit(0)).cast("long").alias("total"),
+        F.coalesce(F.col("clean"), F.lit(0)).cast("long").alias("clean"),
+        F.coalesce(F.col("rejected"), F.lit(0)).cast("long").alias("rejected"),
+        audit_ops.verdict(F.col("total"), F.col("rejected"), threshold).alias("verdict"),
+    )
+    verdict_rows = verdicts.collect()  # one small row per date of the range
+    ok = [r for r in verdict_rows if r["verdict"] == audit_ops.VERDICT_OK]
+    ok_dates = [r["date"] for r in ok]
+    if ok_dates:
+        passing = F.col("date").isin(ok_dates)
+        clean = dedup.keep_one_per_order(validate.valid_rows(tagged)).where(passing)
+        lake.overwrite_dates(clean, lake_paths.clean_root)
+        rejected = validate.rejected_rows(tagged).where(passing).select(*QUARANTINE_COLUMNS)
+        lake.overwrite_dates(rejected, lake_paths.quarantine_root)
+        no_rejects = [r["date"] for r in ok if r["rejected"] == 0]
+        lake.empty_dates(rejected, lake_paths.quarantine_root, no_rejects)
+    # Failed dates are reported after the passing ones are written.
+    for r in verdict_rows:
+        if r["verdict"] != audit_ops.VERDICT_OK:
+            log.warning(
+                "backfill date=%s failed: %s (total=%d, rejected=%d)", r["date"], r["verdict"], r["total"], r["rejected"]
+            )
+    return spark.createDataFrame(verdict_rows, verdicts.schema)
 
 
 def load_date(
@@ -289,6 +285,39 @@ class Warehouse:
         return Warehouse(name, location)
 
 
+def publish_mart(spark: SparkSession, wh: Warehouse, touched: list) -> DataFrame:
+    """Refresh the mart for the order dates that a load touched, then test it as stored.
+
+    Untouched dates passed their tests on earlier runs, so staged rows are
+    tested where they changed and the (small) mart in full.
+    """
+    mart = refresh_mart(spark, wh.sales, wh.mart, touched)
+    changed = sales.stage_sales(warehouse.read_sales_on(spark, wh.sales, touched))
+    quality.raise_on_failed_checks(quality.mart_checks(changed, mart))
+    return mart
+
+
+def backfill_to_mart(
+    spark: SparkSession,
+    rows: DataFrame,
+    calendar_dates: DataFrame,
+    lake_paths: OrderLake,
+    wh: Warehouse,
+    load_time,
+    threshold: float = audit_ops.DEFAULT_REJECT_THRESHOLD,
+) -> DataFrame:
+    """Clean and load a range of dates and refresh the mart, each in one job for the whole range.
+
+    Sales and mart end as after daily runs in date order. Returns the verdict of
+    every date; those that failed are not loaded.
+    """
+    verdicts = backfill(spark, rows, calendar_dates, lake_paths, threshold)
+    passed = [row["date"] for row in verdicts.where(F.col("verdict") == audit_ops.VERDICT_OK).collect()]
+    if passed:
+        publish_mart(spark, wh, load_dates(spark, lake_paths, passed, wh.sales, load_time))
+    return verdicts
+
+
 def nightly_run(
     spark: SparkSession,
     rows: DataFrame,
@@ -306,12 +335,7 @@ def nightly_run(
     """
     clean_date(spark, rows, run_date, lake_paths)
     verify_clean_date(spark, lake_paths, run_date)
-    touched = load_date(spark, lake_paths, run_date, wh.sales, load_time)
-    mart = refresh_mart(spark, wh.sales, wh.mart, touched)
-    # Untouched dates passed their tests on earlier runs; staged rows are
-    # tested where they changed, the (small) mart in full.
-    staged_changed = sales.stage_sales(warehouse.read_sales_on(spark, wh.sales, touched))
-    quality.raise_on_failed_checks(quality.mart_checks(staged_changed, mart))
+    mart = publish_mart(spark, wh, load_date(spark, lake_paths, run_date, wh.sales, load_time))
     freshness = quality.source_freshness(warehouse.read_sales(spark, wh.sales), now).collect()[0]
     if freshness["status"] == quality.STATUS_WARN:
         warnings.warn(f"sales source is stale: newest load {freshness['newest_processed_at']}")
