@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.cells import double_cell, text_cell
 from ledgerline.functions.money import money_from_text_form
-from ledgerline.functions.timestamps import parse_order_ts
+from ledgerline.functions.timestamps import parse_order_ts, week_start
 from ledgerline.operators.validate import REASON_COLUMN, REASON_SEPARATOR, rules, type_order_cells
 from ledgerline.schemas import REVENUE_TYPE, TYPED_ORDER_COLUMNS
 
@@ -172,3 +172,53 @@ def rejects_by_file(rows: DataFrame) -> DataFrame:
         *[count_if(cond).alias(label.replace(" ", "_")) for label, cond in broken.items()],
     )
     return per_file.withColumn("reject_rate", F.col("rejected").cast("double") / F.col("rows").cast("double"))
+
+
+def rejects_by_product(tagged: DataFrame) -> DataFrame:
+    """Per exact product id: its rows, rejected rows and reject rate. Rows without an id are one group."""
+    per_product = tagged.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("total"), F.count_if(F.col(REASON_COLUMN) != "").alias("rejected")
+    )
+    return per_product.withColumn("reject_rate", F.col("rejected").cast("double") / F.col("total"))
+
+
+def orders_lost_to_rejects(typed: DataFrame) -> DataFrame:
+    """Order ids without a valid row on any date: their dates, rows and the rules these break, in rule order."""
+    broken = rules()
+    any_broken = F.greatest(*[condition for _, condition in broken])
+    per_order = typed.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.count(F.lit(1)).alias("rejected_rows"),
+        F.array_compact(F.array(*[F.when(F.bool_or(condition), label) for label, condition in broken])).alias("reasons"),
+        F.bool_and(any_broken).alias("_lost"),
+    )
+    return per_order.where("_lost").drop("_lost")
+
+
+def customer_weekly_retention(valid: DataFrame) -> DataFrame:
+    """Customers of each first-order week who order again in every later week, up to the last week of the feed.
+
+    A customer's weeks are one short list, so the feed is shuffled once. The
+    window runs over one row per week of the calendar.
+    """
+    weeks = valid.where(F.col("customer_email").isNotNull()).groupBy(
+        customer_key(F.col("customer_email")).alias("customer")
+    ).agg(F.collect_set(week_start(F.col("date"))).alias("weeks"))
+    active = weeks.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+    active = active.groupBy("cohort_week", "week").agg(F.count(F.lit(1)).alias("active"))
+    cohorts = active.groupBy("cohort_week").agg(
+        F.map_from_entries(F.collect_list(F.struct("week", "active"))).alias("by_week"), F.max("week").alias("_last")
+    )
+    cohorts = cohorts.withColumn("_last", F.max("_last").over(Window.partitionBy()))
+    span = F.sequence(F.lit(0), F.floor(F.datediff("_last", "cohort_week") / 7).cast("int"))
+    grid = cohorts.select("cohort_week", "by_week", F.explode(span).alias("weeks_later"))
+    customers = F.element_at("by_week", F.col("cohort_week"))
+    found = F.coalesce(F.element_at("by_week", F.date_add("cohort_week", F.col("weeks_later") * 7)), F.lit(0))
+    return grid.select(
+        "cohort_week",
+        "weeks_later",
+        customers.alias("customers"),
+        found.alias("active"),
+        (found.cast("double") / customers).alias("retention"),
+    )

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.timestamps import hours_between, parse_order_ts
+from ledgerline.operators import audit
+from ledgerline.operators.validate import REASON_COLUMN
 
 
 def late_file_landings(files: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -107,3 +109,54 @@ def order_landing_latency(valid: DataFrame, files: DataFrame) -> DataFrame:
         F.min("_hours").alias("min_hours"),
         F.max("_hours").alias("max_hours"),
     )
+
+
+def nightly_run_replay(tagged: DataFrame, files: DataFrame, calendar: DataFrame) -> DataFrame:
+    """What each scheduled run decided on the files landed when it started, and the orders it missed.
+
+    A run starts when due if the date has a file by then, else at the date's
+    first landing within its waiting time. ``tagged`` has the ``file_name`` of
+    every row; a file without a landing record counts as landed in time.
+    """
+    landed = files.groupBy("file_name").agg(F.min("landed_at").alias("_landed"))
+    row_files = tagged.select("file_name", F.col("date").alias("folder_date")).distinct()
+    unrecorded = row_files.join(landed, "file_name", "left_anti").select("folder_date", F.lit(True).alias("_early"))
+    firsts = (
+        files.select("folder_date", "landed_at", F.lit(False).alias("_early"))
+        .unionByName(unrecorded, allowMissingColumns=True)
+        .groupBy("folder_date")
+        .agg(F.min("landed_at").alias("_first"), F.bool_or("_early").alias("_early"))
+    )
+    starts = calendar.join(firsts, calendar["run_date"] == firsts["folder_date"], "left").select(
+        "run_date",
+        F.when(F.col("_early") | (F.col("_first") <= F.col("due_at")), F.col("due_at"))
+        .when(F.col("_first") <= F.col("wait_until"), F.col("_first"))
+        .alias("started_at"),
+    )
+
+    rejected = F.col(REASON_COLUMN) != ""
+    timed = tagged.join(landed, "file_name", "left").join(starts.withColumnRenamed("run_date", "date"), "date")
+    in_time = F.coalesce(F.coalesce("_landed", "started_at") <= F.col("started_at"), F.lit(False))
+    per_id = timed.groupBy("date", F.when(~rejected, F.col("order_id")).alias("_valid_id")).agg(
+        F.count_if(in_time).alias("_rows"), F.count_if(in_time & rejected).alias("_rejected")
+    )
+    per_date = per_id.groupBy("date").agg(
+        F.sum("_rows").alias("_total"),
+        F.count(F.when(F.col("_rows") > 0, F.col("_valid_id"))).alias("_clean"),
+        F.sum("_rejected").alias("_rejected"),
+        F.count("_valid_id").alias("_orders"),
+    )
+    runs = starts.join(per_date, starts["run_date"] == per_date["date"], "left").na.fill(0)
+    verdict = F.when(F.col("started_at").isNull(), F.lit("timed_out")).otherwise(
+        audit.verdict(F.col("_total"), F.col("_rejected"))
+    )
+    published = F.when(F.col("verdict") == audit.VERDICT_OK, F.col("_clean")).otherwise(0)
+    return runs.withColumn("verdict", verdict).select(
+        "run_date",
+        "started_at",
+        "verdict",
+        F.col("_total").alias("total"),
+        F.col("_clean").alias("clean"),
+        F.col("_rejected").alias("rejected"),
+        (F.col("_orders") - published).alias("missed_orders"),
+    )

@@ -31,8 +31,8 @@ def shape_sales(clean: DataFrame, load_time, keep: tuple = ()) -> DataFrame:
     )
 
 
-def stage_sales(sales: DataFrame) -> DataFrame:
-    """Typed order lines: exact price and line amount, parsed order time and date."""
+def stage_sales(sales: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed order lines: exact price and line amount, parsed order time and date (plus columns in ``keep``)."""
     price = money(F.col("unit_price"))
     quantity = F.col("quantity").cast("int")
     ordered_at = parse_order_ts_strict(F.col("order_ts"))
@@ -44,8 +44,9 @@ def stage_sales(sales: DataFrame) -> DataFrame:
         price.alias("unit_price"),
         (quantity * price).alias("line_amount"),
         ordered_at.alias("ordered_at"),
+        *keep,
     )
-    return staged.withColumn("order_date", F.col("ordered_at").cast("date")).select(*STAGED_COLUMNS)
+    return staged.withColumn("order_date", F.col("ordered_at").cast("date")).select(*STAGED_COLUMNS, *keep)
 
 
 def event_date(order_ts: Column) -> Column:

@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import audit as audit_ops
 from ledgerline.operators import dedup, marts, quality, sales, validate
+from ledgerline.operators import warehouse as warehouse_ops
 from ledgerline.plans import feed as _feed
 from ledgerline.plans.defaults import EXAMPLE_LOAD_TIME, EXAMPLE_NOW, EXAMPLE_RUN_DATE
-from ledgerline.schemas import MART_COLUMNS, TYPED_ORDER_COLUMNS, TYPED_ORDER_SCHEMA
+from ledgerline.schemas import MART_COLUMNS, REVENUE_TYPE, TYPED_ORDER_COLUMNS, TYPED_ORDER_SCHEMA
 from ledgerline.sources import lake, order_csv, tables, warehouse
 from ledgerline.workspace import fresh_folder
 
@@ -314,7 +315,11 @@ def backfill_to_mart(
     verdicts = backfill(spark, rows, calendar_dates, lake_paths, threshold)
     passed = [row["date"] for row in verdicts.where(F.col("verdict") == audit_ops.VERDICT_OK).collect()]
     if passed:
-        publish_mart(spark, wh, load_dates(spark, lake_paths, passed, wh.sales, load_time))
+        touched = load_dates(spark, lake_paths, passed, wh.sales, load_time)
+    else:
+        warehouse.reconcile_sales_schema(spark, wh.sales)
+        touched = []
+    publish_mart(spark, wh, touched)
     return verdicts
 
 
@@ -393,6 +398,37 @@ SELECT c.run_date AS date, coalesce(a.total, 0) AS total, coalesce(a.clean, 0) A
 FROM run_calendar c LEFT JOIN ({_feed.ORDER_AUDIT_BY_DATE_SQL}) AS a ON a.date = c.run_date
 """
 
+_EVENT_DATE_SQL = (
+    "CAST(TRY_CAST(regexp_replace(order_ts, '(Z|[+-][0-9]{2}(:?[0-9]{2})?)$', '') AS TIMESTAMP) AS DATE)"
+)
+
+BACKFILL_TO_STORE_MART_SQL = f"""
+WITH passed AS (SELECT date FROM ({BACKFILL_ORDERS_SQL}) AS v WHERE verdict = 'ok'),
+sales AS (
+  SELECT order_id, store_id, quantity, unit_price, {_EVENT_DATE_SQL} AS order_date, NULL AS run_date FROM warehouse_sales
+  UNION ALL
+  SELECT order_id, store_id, quantity, unit_price, {_EVENT_DATE_SQL}, run_date
+  FROM ({_feed.SALES_BY_RUN_DATE_SQL}) AS b WHERE run_date IN (SELECT date FROM passed)
+)
+SELECT order_date, store_id, count(DISTINCT order_id) AS orders, CAST(sum(quantity) AS BIGINT) AS units_sold,
+       CAST(sum(quantity * CAST(CAST(unit_price AS VARCHAR) AS DECIMAL(10,2))) AS DECIMAL(31,2)) AS revenue
+FROM sales
+WHERE order_date IS NULL OR order_date NOT IN (SELECT date FROM passed) OR run_date >= order_date
+GROUP BY order_date, store_id
+"""
+
+REPAIR_RERUN_COPIES_SQL = f"""
+WITH merged AS (
+  SELECT order_id, store_id, {_EVENT_DATE_SQL} AS order_date, quantity, count(*) - 1 AS extra,
+         quantity * CAST(CAST(unit_price AS VARCHAR) AS DECIMAL(10,2)) AS line_amount
+  FROM warehouse_sales GROUP BY order_id, store_id, product_id, quantity, unit_price, order_ts
+)
+SELECT order_date, store_id, count(DISTINCT order_id) AS orders, CAST(sum(quantity) AS BIGINT) AS units_sold,
+       CAST(sum(line_amount) AS DECIMAL(31,2)) AS revenue, CAST(sum(extra) AS BIGINT) AS removed_rows,
+       CAST(coalesce(sum(line_amount * extra), 0) AS DECIMAL(31,2)) AS removed_revenue
+FROM merged GROUP BY order_date, store_id
+"""
+
 # --- Reports over the input tables -------------------------------------------------
 
 
@@ -474,12 +510,50 @@ def nightly_orders_run(
         return spark.createDataFrame([], MART_SCHEMA)
 
 
-def backfill_orders(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
-    """Reprocess a range of run dates (default: the whole calendar) in one job."""
+def _run_dates(spark: SparkSession, data_dir: str, start, end) -> DataFrame:
     calendar = tables.run_calendar(spark, data_dir)
     if start is not None:
         calendar = calendar.where(F.col("run_date") >= F.lit(str(start)).cast("date"))
     if end is not None:
         calendar = calendar.where(F.col("run_date") <= F.lit(str(end)).cast("date"))
+    return calendar
+
+
+def backfill_orders(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Reprocess a range of run dates (default: the whole calendar) in one job."""
     paths = OrderLake.fresh(spark)
-    return backfill(spark, tables.order_rows(spark, data_dir), calendar, paths)
+    return backfill(spark, tables.order_rows(spark, data_dir), _run_dates(spark, data_dir, start, end), paths)
+
+
+def backfill_to_store_mart(
+    spark: SparkSession, data_dir: str, start=None, end=None, load_time=EXAMPLE_LOAD_TIME
+) -> DataFrame:
+    """Clean, load and publish a range of run dates (default: the whole calendar); the stored mart.
+
+    Dates that fail a gate keep their earlier sales. Failed data tests are
+    logged, since the mart is published by then.
+    """
+    wh = _warehouse_from_table(spark, data_dir)
+    calendar = _run_dates(spark, data_dir, start, end)
+    try:
+        backfill_to_mart(spark, tables.order_rows(spark, data_dir), calendar, OrderLake.fresh(spark), wh, load_time)
+    except quality.DataTestFailure as failure:
+        log.warning("backfill published a mart that fails its tests: %s", failure)
+    return spark.table(wh.mart).select(*MART_COLUMNS)
+
+
+def repair_rerun_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the newest copy of every sale that reruns multiplied; the rebuilt mart and what each figure loses."""
+    wh = _warehouse_from_table(spark, data_dir)
+    folder = fresh_folder(spark, "merged-sales")
+    warehouse_ops.merge_rerun_copies(spark.table(wh.sales)).write.parquet(folder)
+    merged = spark.read.parquet(folder)
+    warehouse.replace_sales(spark, wh.sales, merged)
+    mart = rebuild_mart(spark, wh.sales, wh.mart)
+    removed = warehouse_ops.overstated_sales(merged)
+    same = mart["order_date"].eqNullSafe(removed["order_date"]) & mart["store_id"].eqNullSafe(removed["store_id"])
+    return mart.join(removed, same, "left").select(
+        *[mart[c] for c in MART_COLUMNS],
+        F.coalesce("removed_rows", F.lit(0)).alias("removed_rows"),
+        F.coalesce("removed_revenue", F.lit(0)).cast(REVENUE_TYPE).alias("removed_revenue"),
+    )

@@ -309,3 +309,52 @@ GROUP BY file_name, date
 def rejects_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, rejects and broken rules per landed order file."""
     return feed.rejects_by_file(_rows(spark, data_dir))
+
+
+REJECTS_BY_PRODUCT_SQL = f"""
+SELECT product_id, count(*) AS total, count(*) FILTER (WHERE reject_reason <> '') AS rejected,
+       (count(*) FILTER (WHERE reject_reason <> ''))::DOUBLE / count(*) AS reject_rate
+FROM ({TAGGED_ORDERS_SQL}) AS t GROUP BY product_id
+"""
+
+ORDERS_LOST_TO_REJECTS_SQL = f"""
+SELECT order_id, min(date) AS first_date, max(date) AS last_date, count(*) AS rejected_rows,
+       list_filter(['bad amount', 'bad quantity', 'invalid email'],
+                   lambda label: contains(string_agg(reject_reason, '; '), label)) AS reasons
+FROM ({TAGGED_ORDERS_SQL}) AS t WHERE order_id IS NOT NULL
+GROUP BY order_id HAVING count(*) FILTER (WHERE reject_reason = '') = 0
+"""
+
+CUSTOMER_WEEKLY_RETENTION_SQL = f"""
+WITH orders AS (
+  SELECT DISTINCT lower(regexp_replace(customer_email, '^\\s+|\\s+$', '', 'g')) AS customer,
+         CAST(date_trunc('week', date) AS DATE) AS week
+  FROM ({VALID_ORDERS_SQL}) AS v WHERE customer_email IS NOT NULL
+), firsts AS (SELECT customer, min(week) AS cohort_week FROM orders GROUP BY customer),
+cohorts AS (SELECT cohort_week, count(*) AS customers FROM firsts GROUP BY cohort_week),
+grid AS (
+  SELECT cohort_week, customers,
+         CAST(unnest(range(0, (SELECT max(week) FROM orders) - cohort_week + 1, 7)) / 7 AS INTEGER) AS weeks_later
+  FROM cohorts
+)
+SELECT g.cohort_week, g.weeks_later, g.customers, count(o.customer) AS active,
+       count(o.customer)::DOUBLE / g.customers AS retention
+FROM grid g LEFT JOIN (orders o JOIN firsts f ON f.customer = o.customer)
+  ON f.cohort_week = g.cohort_week AND o.week = g.cohort_week + 7 * g.weeks_later
+GROUP BY g.cohort_week, g.weeks_later, g.customers
+"""
+
+
+def rejects_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reject rate per product id over all dates, to find catalogue entries whose rows are often broken."""
+    return feed.rejects_by_product(validate.tagged_orders(_rows(spark, data_dir)))
+
+
+def orders_lost_to_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that only ever arrived as rejected rows, so no sale was recorded, with what to correct."""
+    return feed.orders_lost_to_rejects(validate.typed_orders(_rows(spark, data_dir)))
+
+
+def customer_weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first-order week order again in every later week."""
+    return feed.customer_weekly_retention(valid_order_rows(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.stores import store_code
 from ledgerline.operators import landings
 from ledgerline.operators import validate
-from ledgerline.plans.feed import VALID_ORDERS_SQL
+from ledgerline.plans.feed import TAGGED_ORDERS_SQL, VALID_ORDERS_SQL
 from ledgerline.plans.store_sql import store_codes_sql
 from ledgerline.sources import tables
 
@@ -104,3 +104,38 @@ def order_landing_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = tables.order_rows(spark, data_dir)
     valid = validate.valid_rows(validate.tag_reject_reasons(validate.type_order_cells(rows, keep=("file_name",))))
     return landings.order_landing_latency(valid, tables.order_files(spark, data_dir))
+
+
+NIGHTLY_RUN_REPLAY_SQL = f"""
+WITH landed AS (SELECT file_name, min(landed_at) AS landed FROM order_files GROUP BY file_name),
+feed AS (
+  SELECT t.*, l.landed FROM ({TAGGED_ORDERS_SQL.replace("folder_date AS date", "folder_date AS date, file_name")}) AS t
+  LEFT JOIN landed l ON l.file_name = t.file_name
+), starts AS (
+  SELECT run_date,
+         CASE WHEN EXISTS (SELECT 1 FROM feed WHERE date = run_date AND landed IS NULL) OR first_landed <= due_at THEN due_at
+              WHEN first_landed <= wait_until THEN first_landed END AS started_at
+  FROM run_calendar LEFT JOIN (SELECT folder_date, min(landed_at) AS first_landed FROM order_files GROUP BY folder_date)
+    ON folder_date = run_date
+), runs AS (
+  SELECT run_date, started_at, count(*) FILTER (WHERE seen) AS total,
+         count(DISTINCT order_id) FILTER (WHERE seen AND reject_reason = '') AS clean,
+         count(*) FILTER (WHERE seen AND reject_reason <> '') AS rejected,
+         count(DISTINCT order_id) FILTER (WHERE reject_reason = '') AS orders
+  FROM (SELECT s.*, f.*, started_at IS NOT NULL AND f.date IS NOT NULL AND (landed IS NULL OR landed <= started_at) AS seen
+        FROM starts s LEFT JOIN feed f ON f.date = s.run_date)
+  GROUP BY run_date, started_at
+)
+SELECT run_date, started_at, verdict, total, clean, rejected,
+       orders - CASE WHEN verdict = 'ok' THEN clean ELSE 0 END AS missed_orders
+FROM (SELECT *, CASE WHEN started_at IS NULL THEN 'timed_out' WHEN total = 0 THEN 'no_input'
+                     WHEN rejected::DOUBLE / total > 0.05 THEN 'reject_rate' ELSE 'ok' END AS verdict FROM runs)
+"""
+
+
+def nightly_run_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scheduled run replayed against the landing log: its start, verdict and missed orders."""
+    typed = validate.type_order_cells(tables.order_rows(spark, data_dir), keep=("file_name",))
+    return landings.nightly_run_replay(
+        validate.tag_reject_reasons(typed), tables.order_files(spark, data_dir), tables.run_calendar(spark, data_dir)
+    )

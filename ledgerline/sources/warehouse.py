@@ -59,14 +59,18 @@ def create_sales_table(spark: SparkSession, table: str) -> None:
 
 
 def partition_by_date(spark: SparkSession, table: str) -> str:
-    """Give a sales table of another layout the date partitions, keeping its rows.
+    """Give a sales table of another layout the date partitions, keeping its rows."""
+    return replace_sales(spark, table, spark.table(table))
 
-    The rows are copied to a new table, which then takes the name. The old table
+
+def replace_sales(spark: SparkSession, table: str, rows: DataFrame) -> str:
+    """Replace all rows of a sales table; ``rows`` may be read from the table itself.
+
+    The rows are written to a new table, which then takes the name. The old table
     stays under the returned name until its owner drops it.
     """
     suffix = uuid.uuid4().hex[:12]
     copy, old = f"{table}_by_date_{suffix}", f"{table}_before_{suffix}"
-    rows = spark.table(table)
     create_sales_table(spark, copy)
     load_sales_rows(spark, copy, rows, F.col(RUN_DATE) if RUN_DATE in rows.columns else None)
     spark.sql(f"ALTER TABLE {table} RENAME TO {old}")

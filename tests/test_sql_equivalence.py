@@ -48,6 +48,10 @@ CASES = [
     (feed.rejects_by_file, feed.REJECTS_BY_FILE_SQL),
     (landing_reports.order_landing_latency, landing_reports.ORDER_LANDING_LATENCY_SQL),
     (warehouse_reports.store_daily_revenue_change, warehouse_reports.STORE_DAILY_REVENUE_CHANGE_SQL),
+    (feed.rejects_by_product, feed.REJECTS_BY_PRODUCT_SQL),
+    (feed.orders_lost_to_rejects, feed.ORDERS_LOST_TO_REJECTS_SQL),
+    (feed.customer_weekly_retention, feed.CUSTOMER_WEEKLY_RETENTION_SQL),
+    (landing_reports.nightly_run_replay, landing_reports.NIGHTLY_RUN_REPLAY_SQL),
 ]
 
 ORDERED = {warehouse_reports.mart_preview}
@@ -87,6 +91,9 @@ JOB_CASES = [
     (daily.load_sales_day, daily.LOAD_SALES_DAY_SQL),
     (daily.nightly_orders_run, daily.NIGHTLY_ORDERS_RUN_SQL),
     (daily.backfill_orders, daily.BACKFILL_ORDERS_SQL),
+    (daily.backfill_to_store_mart, daily.BACKFILL_TO_STORE_MART_SQL),
+    (daily.repair_rerun_copies, daily.REPAIR_RERUN_COPIES_SQL),
+    (lake_jobs.jdbc_replace_sales_day, lake_jobs.JDBC_REPLACE_SALES_DAY_SQL),
     (lake_jobs.jdbc_export_sales, lake_jobs.JDBC_EXPORT_SALES_SQL),
     (lake_jobs.replace_sales_by_run_date, lake_jobs.REPLACE_SALES_BY_RUN_DATE_SQL),
     (lake_jobs.warehouse_schema_contract, lake_jobs.WAREHOUSE_SCHEMA_CONTRACT_SQL),
