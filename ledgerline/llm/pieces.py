@@ -50,7 +50,7 @@ class PieceTransducer:
             raise ValueError(f"{path} has pieces that cross words, which is not supported")
         if any(re.search(r"[A-Za-z][,.]", piece) for piece in self.ids):
             raise ValueError(f"{path} has pieces that join a letter and a mark, which is not supported")
-        self.longest = max(map(len, self.ids))
+        self.beginnings = {piece[:end] for piece in self.ids for end in range(1, len(piece) + 1)}
         self.allowed: dict[tuple[str, str], bool] = {}
         self.words: dict[bytes, bytes] = {}
 
@@ -68,30 +68,32 @@ class PieceTransducer:
 
     def may_follow(self, before: str, piece: str) -> bool:
         pair = before, piece
-        if pair not in self.allowed:
-            self.allowed[pair] = self.merge(before + piece) == [x for x in pair if x]
-        return self.allowed[pair]
+        known = self.allowed.get(pair)
+        if known is None:
+            known = self.allowed[pair] = self.merge(before + piece) == [x for x in pair if x]
+        return known
 
     def shortest_path(self, word: str) -> list[int]:
         """Piece ids of the cheapest path over a normalised word."""
-        cost, last, back = [0.0], [""], [(0, [])]
-        for end in range(1, len(word) + 1):
-            best = np.inf, "", (0, [])
-            for start in range(max(0, end - self.longest), end):
+        size = len(word)
+        cost, last, begins = [0] + [np.inf] * size, [""] * (size + 1), [0] * (size + 1)
+        for start in range(size):
+            here, before = cost[start], last[start]
+            for end in range(start + 1, size + 1):
                 piece = word[start:end]
-                if piece in self.ids and cost[start] < best[0] and self.may_follow(last[start], piece):
-                    best = cost[start], piece, (start, [self.ids[piece]])
-                    if not cost[start]:
-                        break
-            raw = word[end - 1].encode("utf-8", "replace")
-            if cost[end - 1] + len(raw) < best[0]:
-                best = cost[end - 1] + len(raw), "", (end - 1, [self.fallback[b] for b in raw])
-            for held, value in zip((cost, last, back), best, strict=True):
-                held.append(value)
+                if piece not in self.beginnings:
+                    break
+                if here < cost[end] and piece in self.ids and self.may_follow(before, piece):
+                    cost[end], last[end], begins[end] = here, piece, start
+            if here < cost[start + 1]:
+                fallback = here + len(word[start].encode("utf-8", "replace"))
+                if fallback < cost[start + 1]:
+                    cost[start + 1], last[start + 1], begins[start + 1] = fallback, "", start
         path, end = [], len(word)
         while end:
-            end, ids = back[end]
-            path.append(ids)
+            raw = b"" if last[end] else word[end - 1].encode("utf-8", "replace")
+            path.append([self.fallback[byte] for byte in raw] or [self.ids[last[end]]])
+            end = begins[end]
         return [i for ids in reversed(path) for i in ids]
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
