@@ -115,3 +115,25 @@ def test_clean_date_logs_its_audit(spark, caplog):
     with caplog.at_level(logging.INFO, logger="ledgerline.daily"):
         daily.clean_date(spark, orders(spark, 10, 0), DAY, daily.OrderLake.fresh(spark))
     assert "total=10 clean=10 rejected=0 duplicates_removed=0 verdict=ok" in caplog.text
+
+
+def test_reject_rate_anomalies_need_history_and_a_clear_rise(spark):
+    """Made-up rates: the mean of the four days before the 5th is 0.02, their deviation 0.01."""
+    from ledgerline.operators import feed
+
+    rates = [0.01, 0.03, 0.01, 0.03, 0.051, 0.02]
+    gate = spark.createDataFrame([(f"2026-07-{day:02d}", rate) for day, rate in enumerate(rates, 1)], "day string, reject_rate double")
+    found = feed.reject_rate_anomalies(gate.selectExpr("cast(day as date) as date", "reject_rate")).collect()
+    assert [(str(r["date"]), r["reject_rate"], round(r["baseline"], 9), round(r["spread"], 9)) for r in found] == [
+        ("2026-07-05", 0.051, 0.02, 0.01)
+    ]
+
+
+def test_retention_counts_weeks_without_orders(spark):
+    """Made-up customers: one returns after two weeks under another spelling, one never."""
+    from ledgerline.operators import feed
+
+    rows = [("A@x.de", "2026-07-01"), ("a@x.de ", "2026-07-14"), ("b@x.de", "2026-07-05"), (None, "2026-08-30")]
+    valid = spark.createDataFrame(rows, "customer_email string, day string").selectExpr("customer_email", "cast(day as date) as date")
+    found = sorted(tuple(r)[1:] for r in feed.customer_weekly_retention(valid).collect())
+    assert found == [(0, 2, 2, 1.0), (1, 2, 0, 0.0), (2, 2, 1, 0.5)]
