@@ -1,10 +1,9 @@
 """Finds personal data and the terms that give it away, and takes both out of texts.
 
 Email addresses, IP addresses, card numbers and phone numbers are found by pattern. A person can also be
-known by the words around such an entity. For each term next to an entity, the corpus tells how strongly it
-reveals it: the share of the documents with the term that have the entity next to it. From ``DISCLOSURE``
-on, the term is sensitive wherever it stands next to that entity. It counts only if at least ``LEAST_TEXTS``
-different texts have both, because a word seen once tells nothing about its use.
+known by other words of a text with such an entity. A term discloses an entity if at least ``LEAST_TEXTS``
+different texts have both and, of all documents with the term, a share of ``DISCLOSURE`` or more have the entity.
+A disclosing term is sensitive wherever it stands in a text that has the entity.
 
 All work is Spark SQL. A null or empty text has no findings. Findings depend on the text alone, so rows with
 repeated or missing ids are treated like any others.
@@ -19,13 +18,11 @@ from ledgerline.llm.common import documents, stored
 
 DISCLOSURE = 0.5
 LEAST_TEXTS = 3
-#: Characters next to an entity that are searched for terms, and terms taken from each side.
-NEAR_CHARS, NEAR_TERMS = 64, 3
 TERM = r"\p{L}{3,}+"
 TERM_KIND = "term"
 
-MATCHES = "array<struct<start:int,end:int,value:string,before:string,after:string>>"
-ENTITIES = "array<struct<kind:string,start:int,end:int,value:string,before:string,after:string>>"
+MATCHES = "array<struct<start:int,end:int,value:string>>"
+ENTITIES = "array<struct<kind:string,start:int,end:int,value:string>>"
 
 
 def _digits(value: Column) -> Column:
@@ -54,23 +51,19 @@ KINDS: dict[str, tuple[str, str, Callable[[Column], Column]]] = {
 }
 
 
-def located(text: Column, pattern: str) -> Column:
-    """Matches with start and end in characters and the text next to them.
+def located(text: Column, pattern: str | Column) -> Column:
+    """Matches with start and end in characters.
 
     Splitting by a pattern gives what lies between its matches, so lengths add up to positions.
     """
-    between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    after = F.slice(between, F.lit(2), F.size(found))
-    rows = F.zip_with(F.zip_with(found, between, lambda v, b: F.struct(v.alias("v"), b.alias("b"))), after,
-                      lambda row, a: F.struct(row["v"].alias("v"), row["b"].alias("b"), a.alias("a")))
+    pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
+    between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0))
+    rows = F.zip_with(found, between, lambda v, b: F.struct(v.alias("v"), b.alias("b")))
 
     def step(state: Column, row: Column) -> Column:
         start = state["at"] + F.length(row["b"])
         end = start + F.length(row["v"])
-        match = F.struct(
-            start.alias("start"), end.alias("end"), row["v"].alias("value"),
-            F.right(row["b"], F.lit(NEAR_CHARS)).alias("before"), F.left(row["a"], F.lit(NEAR_CHARS)).alias("after"),
-        )
+        match = F.struct(start.alias("start"), end.alias("end"), row["v"].alias("value"))
         return F.struct(end.alias("at"), F.concat(state["found"], F.array(match)).alias("found"))
 
     begin = F.struct(F.lit(0).alias("at"), F.array().cast(MATCHES).alias("found"))
@@ -82,45 +75,72 @@ def entities(text: Column) -> Column:
 
     def of_kind(kind: str, sign: str, pattern: str, valid: Callable[[Column], Column]) -> Column:
         found = F.filter(located(text, pattern), lambda m: valid(m["value"]))
-        columns = ["start", "end", "value", "before", "after"]
+        columns = ["start", "end", "value"]
         named = F.transform(found, lambda m: F.struct(F.lit(kind).alias("kind"), *(m[c].alias(c) for c in columns)))
         return F.when(text.rlike(sign), named.cast(ENTITIES)).otherwise(F.array().cast(ENTITIES))
 
     return F.concat(*(of_kind(kind, *rule) for kind, rule in KINDS.items()))
 
 
-def terms_nearby(found: DataFrame) -> DataFrame:
-    """One row for each term next to an entity; words cut by the edge of the searched text are left out."""
-    near = found.select("doc_id", "text_key", F.explode("entities").alias("e")).select("doc_id", "text_key", "e.*")
-    whole_before = lambda m: (m["start"] > 0) | (F.length("before") < NEAR_CHARS)
-    whole_after = lambda m: (m["end"] < F.length("after")) | (F.length("after") < NEAR_CHARS)
-    place = lambda shift: lambda m: F.struct((m["start"] + shift).alias("start"), (m["end"] + shift).alias("end"), F.lower(m["value"]).alias("term"))
-    before = F.transform(F.filter(located(F.col("before"), TERM), whole_before), place(F.col("start") - F.length("before")))
-    after = F.transform(F.filter(located(F.col("after"), TERM), whole_after), place(F.col("end")))
-    last = F.slice(before, F.greatest(F.size(before) - NEAR_TERMS + 1, F.lit(1)), F.lit(NEAR_TERMS))
-    terms = F.explode(F.concat(last, F.slice(after, 1, NEAR_TERMS))).alias("t")
-    return near.select("doc_id", "text_key", F.col("value").alias("entity"), terms).select("doc_id", "text_key", "entity", "t.*")
+def blanked(text: Column, spans: Column) -> Column:
+    """The text with spaces in place of each span, so that all else stays where it is."""
+
+    def step(out: Column, span: Column) -> Column:
+        blank = F.repeat(F.lit(" "), span["end"] - span["start"])
+        return F.concat(F.substr(out, F.lit(1), span["start"]), blank, F.substr(out, span["end"] + 1))
+
+    return F.aggregate(spans, text, step)
+
+
+def words(text: Column) -> Column:
+    """The distinct terms of a text."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), F.lower))
+
 
+def groups(entity: Column) -> Column:
+    return F.array(F.concat_ws(" ", entity["kind"], entity["value"]))
 
-def revealing_terms(docs: DataFrame, nearby: DataFrame) -> DataFrame:
-    """Pairs of entity and term where the term discloses the entity."""
-    pairs = nearby.groupBy("entity", "term").agg(
-        F.count_distinct("doc_id", "text_key").alias("together"), F.count_distinct("text_key").alias("texts")
+
+def revealing_terms(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs of group and term where the term discloses the group.
+
+    ``texts`` has each different text with an entity once, with its ``copies``, the ``groups`` of its entities, its
+    ``terms``, and as ``inside`` those that stand only within an entity and so do not count as seen.
+    """
+    grouped = texts.select("copies", "terms", F.explode("groups").alias("group"))
+    pairs = grouped.select("copies", "group", F.explode("terms").alias("term")).groupBy("group", "term").agg(
+        F.sum("copies").alias("together"), F.count("*").alias("texts")
     )
-    pairs = stored(pairs.where(F.col("texts") >= LEAST_TEXTS), "entity-terms")
-    words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term")
-    seen = docs.select(words).groupBy("term").agg(F.count("*").alias("seen"))
-    return pairs.join(seen, "term").where(F.col("together") >= DISCLOSURE * F.col("seen")).select("entity", "term")
+    pairs = stored(pairs.where(F.col("texts") >= LEAST_TEXTS), "group-terms")
+    seen = docs.select(F.explode(words(F.col("text"))).alias("term"), F.lit(1).cast("long").alias("times"))
+    seen = seen.union(texts.select(F.explode("inside"), -F.col("copies"))).groupBy("term").agg(F.sum("times").alias("seen"))
+    return pairs.join(seen, "term").where(F.col("together") >= DISCLOSURE * F.col("seen")).select("group", "term")
 
 
 def findings(docs: DataFrame) -> DataFrame:
     """Per document: its ``entities``, and as ``terms`` the places of terms that disclose one of them."""
     text = F.coalesce("text", F.lit(""))
-    found = stored(docs.select("doc_id", F.xxhash64(text).alias("text_key"), entities(text).alias("entities")), "entities")
-    nearby = stored(terms_nearby(found), "nearby-terms")
-    sensitive = nearby.join(revealing_terms(docs, nearby), ["entity", "term"]).select("text_key", "start", "end").distinct()
-    terms = sensitive.groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("terms"))
-    return found.join(stored(terms, "sensitive-terms"), "text_key", "left")
+    found = docs.select("doc_id", F.xxhash64(text).alias("text_key"), entities(text).alias("entities"), text.alias("text"))
+    rest = F.when(F.size("entities") > 0, blanked(F.col("text"), F.col("entities"))).alias("rest")
+    found = stored(found.select("doc_id", "text_key", "entities", rest), "entities")
+    texts = found.where("rest is not null").groupBy("text_key").agg(
+        F.count("*").alias("copies"), F.first("entities").alias("entities"), F.first("rest").alias("rest")
+    )
+    values = F.array_join(F.transform("entities", lambda e: e["value"]), " ")
+    texts = texts.select(
+        "text_key", "copies", "rest", F.array_distinct(F.flatten(F.transform("entities", groups))).alias("groups"),
+        words(F.col("rest")).alias("terms"), F.array_except(words(values), words(F.col("rest"))).alias("inside"),
+    )
+    texts = stored(texts, "entity-texts")
+    revealing = stored(revealing_terms(docs, texts), "revealing-terms")
+    held = texts.select("text_key", "terms", F.explode("groups").alias("group")).select("text_key", "group", F.explode("terms").alias("term"))
+    sensitive = held.join(revealing, ["group", "term"]).groupBy("text_key").agg(F.collect_set("term").alias("sensitive"))
+    written = F.array_distinct(F.regexp_extract_all("rest", F.lit(TERM), F.lit(0)))
+    written = F.filter(written, lambda word: F.array_contains("sensitive", F.lower(word)))
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(written, "|"), F.lit(r")(?!\p{L})"))
+    places = F.transform(located(F.col("rest"), F.col("pattern")), lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end")))
+    terms = texts.join(sensitive, "text_key").select("text_key", "rest", pattern.alias("pattern")).select("text_key", places.alias("terms"))
+    return found.drop("rest").join(stored(terms, "sensitive-terms"), "text_key", "left")
 
 
 def listed(spans: Column) -> Column:

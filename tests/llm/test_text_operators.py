@@ -111,6 +111,15 @@ def test_personal_data_is_found_and_removed(spark):
     assert clean[0]["text"] == "é [email][email] [ip] 10.0.0.256 x [card] [phone]" and clean[4]["text"] is None
 
 
+def test_terms_disclose_an_entity_from_anywhere_in_a_text(spark):
+    far = " ".join(["the of and"] * 20)
+    texts = [f"Quixana {i} {far} kim@corp.example.com {far} quixana" for i in range(3)]
+    rows = spark.createDataFrame(list(enumerate([*texts, *[far] * 12])), "doc_id long, text string")
+    found = by_id(personal_data.findings(rows))
+    for i, text in enumerate(texts):
+        assert [text[s["start"] : s["end"]] for s in found[i]["terms"]] == ["Quixana", "quixana"]
+
+
 def test_fingerprints_follow_the_text(docs):
     found = by_id(spot_signatures.fingerprint_edits(docs))
     assert found[0]["fingerprint"] == found[40]["fingerprint"] != found[1]["fingerprint"]
