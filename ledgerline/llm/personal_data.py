@@ -1,9 +1,17 @@
 """Finds personal data and the terms that give it away, and takes both out of texts.
 
 Email addresses, IP addresses, card numbers and phone numbers are found by pattern. A person can also be
-known by other words of a text with such an entity. A term discloses an entity if at least ``LEAST_TEXTS``
-different texts have both and, of all documents with the term, a share of ``DISCLOSURE`` or more have the entity.
-A disclosing term is sensitive wherever it stands in a text that has the entity.
+known by other words of a text with such an entity. Most entities stand in one text only, which tells nothing
+about a word's use, so terms are weighed against groups of entities: the same entity, the same mail domain,
+network, card issuer or dialling area, and the same kind. A term discloses a group if
+
+* at least ``LEAST_TEXTS`` different texts have both,
+* of all documents with the term, a share of ``DISCLOSURE`` or more have the group, and
+* the term gives ``INFORMATION`` or more of what there is to know about whether a document has the group:
+  their pointwise mutual information, smoothed, as a share of the group's own information. So common words
+  disclose nothing where most documents have an entity.
+
+A disclosing term is sensitive wherever it stands in a text that has the group.
 
 All work is Spark SQL. A null or empty text has no findings. Findings depend on the text alone, so rows with
 repeated or missing ids are treated like any others.
@@ -17,6 +25,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.common import documents, stored
 
 DISCLOSURE = 0.5
+INFORMATION = 0.5
 LEAST_TEXTS = 3
 TERM = r"\p{L}{3,}+"
 TERM_KIND = "term"
@@ -51,6 +60,15 @@ KINDS: dict[str, tuple[str, str, Callable[[Column], Column]]] = {
 }
 
 
+#: For each kind: what is the same however an entity is written, and the larger group it belongs to.
+GROUPS: dict[str, tuple[Callable[[Column], Column], Callable[[Column], Column]]] = {
+    "email": (F.lower, lambda value: F.substring_index(F.lower(value), "@", -1)),
+    "ip": (lambda value: value, lambda value: F.substring_index(value, ".", 2)),
+    "card": (_digits, lambda value: F.left(_digits(value), F.lit(6))),
+    "phone": (_digits, lambda value: F.left(_digits(value), F.length(_digits(value)) - 7)),
+}
+
+
 def located(text: Column, pattern: str | Column) -> Column:
     """Matches with start and end in characters.
 
@@ -98,7 +116,13 @@ def words(text: Column) -> Column:
 
 
 def groups(entity: Column) -> Column:
-    return F.array(F.concat_ws(" ", entity["kind"], entity["value"]))
+    """The groups of an entity, from the entity itself to its kind."""
+    kind, value = entity["kind"], entity["value"]
+    named = F.array(kind)
+    for name, (same, larger) in GROUPS.items():
+        each = F.array(kind, F.concat_ws(" in ", kind, larger(value)), F.concat_ws(" ", kind, same(value)))
+        named = F.when(kind == name, each).otherwise(named)
+    return named
 
 
 def revealing_terms(docs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -108,13 +132,18 @@ def revealing_terms(docs: DataFrame, texts: DataFrame) -> DataFrame:
     ``terms``, and as ``inside`` those that stand only within an entity and so do not count as seen.
     """
     grouped = texts.select("copies", "terms", F.explode("groups").alias("group"))
+    sizes = grouped.groupBy("group").agg(F.sum("copies").alias("size"), F.count("*").alias("texts"))
+    sizes = sizes.where(F.col("texts") >= LEAST_TEXTS).drop("texts")
     pairs = grouped.select("copies", "group", F.explode("terms").alias("term")).groupBy("group", "term").agg(
         F.sum("copies").alias("together"), F.count("*").alias("texts")
     )
     pairs = stored(pairs.where(F.col("texts") >= LEAST_TEXTS), "group-terms")
     seen = docs.select(F.explode(words(F.col("text"))).alias("term"), F.lit(1).cast("long").alias("times"))
     seen = seen.union(texts.select(F.explode("inside"), -F.col("copies"))).groupBy("term").agg(F.sum("times").alias("seen"))
-    return pairs.join(seen, "term").where(F.col("together") >= DISCLOSURE * F.col("seen")).select("group", "term")
+    likely = stored(pairs.join(seen, "term").where(F.col("together") >= DISCLOSURE * F.col("seen")), "likely-terms")
+    usual = F.col("size") / F.lit(float(docs.count()))
+    known = (F.col("together") + usual) / (F.col("seen") + 1)
+    return likely.join(sizes, "group").where(F.log(known / usual) >= -INFORMATION * F.log(usual)).where(usual < 1).select("group", "term")
 
 
 def findings(docs: DataFrame) -> DataFrame:

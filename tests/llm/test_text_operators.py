@@ -120,6 +120,20 @@ def test_terms_disclose_an_entity_from_anywhere_in_a_text(spark):
         assert [text[s["start"] : s["end"]] for s in found[i]["terms"]] == ["Quixana", "quixana"]
 
 
+def test_terms_disclose_groups_of_entities_anywhere_in_a_text(spark):
+    """Every address stands once; only its domain recurs. The name is far from the address, and comes twice."""
+    far = " ".join(["the of and"] * 20)
+    texts = [f"Dear Quixana, {far} p{i}.q@zanzi.example.com {far} yours quixana" for i in range(4)]
+    rows = [*texts, *(f"{far} r{i}@other{i}.example.com" for i in range(4)), *[far] * 12]
+    rows = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = by_id(personal_data.findings(rows))
+    for i, text in enumerate(texts):
+        assert [text[s["start"] : s["end"]] for s in found[i]["terms"]].count("Quixana") == 1
+        assert {text[s["start"] : s["end"]].lower() for s in found[i]["terms"]} == {"dear", "quixana", "yours"}
+    assert all(found[i]["terms"] is None for i in range(4, 20))
+    assert "quixana" not in by_id(personal_data.sanitise(rows))[0]["text"].lower()
+
+
 def test_fingerprints_follow_the_text(docs):
     found = by_id(spot_signatures.fingerprint_edits(docs))
     assert found[0]["fingerprint"] == found[40]["fingerprint"] != found[1]["fingerprint"]
