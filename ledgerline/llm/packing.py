@@ -1,9 +1,9 @@
 """Packs documents into token sequences of one length, with related documents side by side.
 
-Every task packs the documents of its own partition, one shard of about ``SHARD_TOKENS`` tokens after the
-other, so no text is shuffled. A shard has an inverted index of its documents' most telling tokens with
-BM25 weights. A window starts with a seed document. The index returns the seed's nearest documents that are
-still unused, and these fill the window. A document that does not fit is cut, and its rest starts the
+Every task packs the documents of its own partition, one shard of about
+``SHARD_TOKENS`` tokens after the other. A shard has an inverted index of all tokens that its documents share,
+with BM25 weights. A window starts with a seed document. The index returns the seed's nearest documents that
+are still unused, and these fill the window. A document that does not fit is cut, and its rest starts the
 next window, so only the last sequence of a task can be short.
 
 A null text counts as empty: its only token is the end token. Repeated ids and texts are packed like any
@@ -19,14 +19,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import as_bytes, blocks, documents
+from ledgerline.llm.common import as_bytes, blocks, documents, stored
 
 WINDOW = 2048
 SHARD_TOKENS = 2_000_000
 END_ID = 1
 VOCABULARY_FILE = "word_bpe_49k.json"
-#: Tokens by which a document is indexed and searched.
-TELLING_TOKENS = 24
 #: Words whose tokens a Python worker remembers.
 MOST_WORDS = 1_200_000
 
@@ -53,6 +51,7 @@ class WordTokenizer:
         vocabulary = self.tokenizer.get_vocab()
         self.ending = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ending[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.stored_type = np.uint16 if len(self.ending) <= 1 << 16 else np.uint32
 
     def _learn(self, words: set[bytes]) -> None:
         """Encode new words. Plain words go together in one text, where each ends with an ending token."""
@@ -92,59 +91,60 @@ def tokenizer(path: str) -> WordTokenizer:
 
 
 class LexicalIndex:
-    """BM25 over a shard's documents, each indexed by its most telling tokens."""
+    """BM25 over a shard's documents, by every token that at least two of them share. End tokens do not count."""
 
     def __init__(self, docs: list[np.ndarray]):
-        self.count = n = len(docs)
-        lengths = np.array([len(x) for x in docs])
-        key, times = np.unique((np.repeat(np.arange(n), lengths) << 32) | np.concatenate(docs), return_counts=True)
-        doc, token = key >> 32, key & 0xFFFFFFFF
-        held_by = np.bincount(token)[token]
-        rarity = np.where(held_by > 1, np.log1p((n - held_by + 0.5) / (held_by + 0.5)), 0)
-        weight = rarity * times * 2.2 / (times + 1.2 * (0.25 + 0.75 * lengths[doc] / lengths.mean()))
-        ends = np.searchsorted(doc, np.arange(n + 1))
-        kept = [
-            start + (np.argpartition(-weight[start:end], TELLING_TOKENS)[:TELLING_TOKENS] if end - start > TELLING_TOKENS else np.arange(end - start))
-            for start, end in zip(ends[:-1], ends[1:], strict=True)
-        ]
-        self.tokens = [token[x[weight[x] > 0]] for x in kept]
-        rows = np.concatenate(kept)
-        rows = rows[weight[rows] > 0]
-        rows = rows[np.argsort(token[rows], kind="stable")]
-        self.doc, self.weight = doc[rows], weight[rows]
-        names, starts = np.unique(token[rows], return_index=True)
-        self.span = dict(zip(names.tolist(), zip(starts.tolist(), [*starts[1:].tolist(), len(rows)], strict=True), strict=True))
-
-    def neighbours(self, seed: int, unused: np.ndarray) -> list[int]:
-        """Unused documents that share a telling token with the seed, nearest first."""
-        spans = [self.span[t] for t in self.tokens[seed].tolist()]
+        self.docs, self.count = docs, len(docs)
+        lengths = np.array([len(x) - 1 for x in docs])
+        tokens = np.concatenate([x[:-1] for x in docs]).astype(np.int64)
+        key, times = np.unique((tokens << 32) | np.repeat(np.arange(self.count), lengths), return_counts=True)
+        held_by = np.bincount(key >> 32)
+        shared = held_by[key >> 32] > 1
+        key, times = key[shared], times[shared]
+        self.doc, token = key & 0xFFFFFFFF, key >> 32
+        rarity = np.log1p((self.count - held_by + 0.5) / (held_by + 0.5))
+        self.weight = rarity[token] * times * 2.2 / (times + 1.2 * (0.25 + 0.75 * lengths[self.doc] / max(lengths.mean(), 1)))
+        self.starts = np.concatenate([[0], np.cumsum(np.where(held_by > 1, held_by, 0))])
+
+    def scores(self, seed: int) -> np.ndarray:
+        """How near every document is to the seed; 0 without a shared token."""
+        tokens = np.unique(self.docs[seed][:-1])
+        spans = [slice(a, b) for a, b in zip(self.starts[tokens].tolist(), self.starts[tokens + 1].tolist(), strict=True) if a < b]
         if not spans:
-            return []
-        doc = np.concatenate([self.doc[a:b] for a, b in spans])
-        score = np.bincount(doc, np.concatenate([self.weight[a:b] for a, b in spans]), self.count) * unused
-        found = np.flatnonzero(score)
-        return found[np.argsort(-score[found], kind="stable")[:32]].tolist()
+            return np.zeros(self.count)
+        return np.bincount(np.concatenate([self.doc[x] for x in spans]), np.concatenate([self.weight[x] for x in spans]), self.count)
+
+
+def nearest(scores: np.ndarray, most: int) -> list[int]:
+    """The documents with the highest scores above 0, nearest first; ``most`` of them and any that tie with the last."""
+    found = np.flatnonzero(scores)
+    if len(found) > most:
+        found = found[scores[found] >= np.partition(scores[found], -most)[-most]]
+    return found[np.argsort(-scores[found], kind="stable")].tolist()
 
 
 def related_order(docs: list[np.ndarray], room: int, window: int = WINDOW) -> list[int]:
     """All documents of a shard in the order in which they fill windows; the first has ``room`` left."""
     index, unused, order = LexicalIndex(docs), np.ones(len(docs), bool), []
+    most = 32 + 2 * window * len(docs) // sum(map(len, docs))
     for seed in range(len(docs)):
         if not unused[seed]:
             continue
-        near: list[int] | None = None
+        scores: np.ndarray | None = None
+        near: list[int] = []
         following = seed
         while True:
             unused[following] = False
             order.append(following)
             size = len(docs[following])
             if size >= room:
-                seed, near = following, None
+                seed, scores, near = following, None, []
             room = (room - size - 1) % window + 1
-            if near is None:
-                near = index.neighbours(seed, unused)[::-1]
             while near and not unused[near[-1]]:
                 near.pop()
+            if not near:
+                scores = index.scores(seed) if scores is None else scores
+                near = nearest(scores * unused, most)[::-1]
             if not near:
                 break
             following = near.pop()
@@ -161,8 +161,16 @@ def pack(
     of the whole document with its end token. ``most_words`` trades a worker's memory for time.
     """
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = tokenizer(tokenizer_file)
+        for batch in batches:
+            texts = as_bytes(batch["text"])
+            for part in blocks(map(len, texts)):
+                ids = [x.astype(words.stored_type).tobytes() for x in words.encode(texts[part], most_words)]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"][part.start : part.stop], pa.array(ids, pa.binary())], ["doc_id", "ids"])
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = tokenizer(tokenizer_file), np.array([end_id], np.uint32)
+        stored_type, end = tokenizer(tokenizer_file).stored_type, np.array([end_id], np.uint32)
         sequence, used = TaskContext.get().partitionId() << 33, 0
 
         def placed(ids: list, docs: list[np.ndarray]) -> pa.RecordBatch:
@@ -182,9 +190,9 @@ def pack(
 
         ids, shard, total = [], [], 0
         for batch in batches:
-            texts = as_bytes(batch["text"])
-            for part in blocks(map(len, texts)):
-                new = [np.concatenate([x, end]) for x in words.encode(texts[part], most_words)]
+            encoded = batch["ids"].to_pylist()
+            for part in blocks(map(len, encoded)):
+                new = [np.concatenate([np.frombuffer(x, stored_type), end]) for x in encoded[part]]
                 ids.append(batch["doc_id"][part.start : part.stop])
                 shard += new
                 total += sum(map(len, new))
@@ -195,7 +203,9 @@ def pack(
             yield placed(ids, shard)
 
     names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
-    return docs.select("doc_id", "text").mapInArrow(place, PIECES.format(doc_id=docs.schema["doc_id"].dataType.simpleString()))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    encoded = stored(docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids binary"), "tokens")
+    return encoded.mapInArrow(place, PIECES.format(doc_id=kind))
 
 
 def vocabulary(folder: str | None = None) -> str:

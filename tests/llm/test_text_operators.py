@@ -89,6 +89,22 @@ def test_packing_keeps_every_token_once(docs, texts):
     assert max(filled.values()) <= packing.WINDOW
 
 
+def test_windows_fill_with_all_related_documents():
+    """Sixty short documents share a token with the first; as many others, which share none with it, lie between."""
+    related = [np.array([7, 100 + i, 1], np.uint32) for i in range(60)]
+    others = [np.array([8, 200 + i, 1], np.uint32) for i in range(60)]
+    docs = [x for pair in zip(related, others, strict=True) for x in pair]
+    assert packing.related_order(docs, 180, 180)[:60] == list(range(0, 120, 2))
+
+
+def test_long_documents_are_related_by_any_shared_token():
+    """The first and last document share one token; each shares rarer ones with documents in between."""
+    own = [np.arange(100 * i, 100 * i + 40) for i in range(1, 3)]
+    docs = [np.array([*x, 1], np.uint32) for x in ([*own[0], 7], own[0], [900], own[1], [*own[1], 7])]
+    scores = packing.LexicalIndex(docs).scores(0)
+    assert scores[1] > scores[4] > 0 == scores[2] == scores[3]
+
+
 def test_pieces_match_the_library_and_decode(docs, texts):
     from sentencepiece import SentencePieceProcessor
 
