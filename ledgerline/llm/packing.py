@@ -1,6 +1,7 @@
 """Packs documents into token sequences of one length, with related documents side by side.
 
-Every task packs the documents of its own partition, one shard of about
+Related documents can lie anywhere in the corpus. So once all texts are tokens, the documents are sorted by
+the rarest tokens that they share with others, and each task packs a part of that order, one shard of about
 ``SHARD_TOKENS`` tokens after the other. A shard has an inverted index of all tokens that its documents share,
 with BM25 weights. A window starts with a seed document. The index returns the seed's nearest documents that
 are still unused, and these fill the window. A document that does not fit is cut, and its rest starts the
@@ -25,6 +26,8 @@ WINDOW = 2048
 SHARD_TOKENS = 2_000_000
 END_ID = 1
 VOCABULARY_FILE = "word_bpe_49k.json"
+#: Rarest shared tokens of a document that say where it is sorted.
+SORT_TOKENS = 3
 #: Words whose tokens a Python worker remembers.
 MOST_WORDS = 1_200_000
 
@@ -151,6 +154,39 @@ def related_order(docs: list[np.ndarray], room: int, window: int = WINDOW) -> li
     return order
 
 
+def by_rare_tokens(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Sort documents over all tasks by the rarest tokens that at least two of them hold.
+
+    Their place in the table comes last, so that any number of like documents can be dealt to several tasks.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = tokenizer(tokenizer_file)
+        held_by = np.zeros(len(words.ending), np.int64)
+        for batch in batches:
+            for ids in batch["ids"].to_pylist():
+                held_by[np.frombuffer(ids, words.stored_type)] += 1  # a repeated index counts once
+        token = np.flatnonzero(held_by)
+        yield pa.RecordBatch.from_arrays([pa.array(token), pa.array(held_by[token])], ["token", "held_by"])
+
+    counts = encoded.select("ids").mapInArrow(count, "token long, held_by long").groupBy("token").agg(F.sum("held_by").alias("held_by"))
+    table = counts.where("held_by > 1").orderBy("held_by", F.xxhash64("token")).toArrow()
+    rank = np.full(table["token"].to_numpy().max(initial=0) + 2, table.num_rows, np.int32)  # the last one is for all higher tokens
+    rank[table["token"].to_numpy()] = np.arange(table.num_rows)
+    held = encoded.sparkSession.sparkContext.broadcast((rank, table.num_rows))
+
+    @F.arrow_udf("array<int>")
+    def rarest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        (rank, none), stored_type = held.value, tokenizer(tokenizer_file).stored_type
+        for batch in batches:
+            ranks = (np.unique(rank.take(np.frombuffer(ids, stored_type), mode="clip")) for ids in batch.to_pylist())
+            yield pa.array([x[x < none][:SORT_TOKENS] for x in ranks], pa.list_(pa.int32()))
+
+    order = ["rarest", "place"]
+    placed = encoded.withColumns({"rarest": rarest("ids"), "place": F.monotonically_increasing_id()})
+    return placed.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "ids")
+
+
 def pack(
     docs: DataFrame, tokenizer_file: str, end_id: int = END_ID, window: int = WINDOW, most_words: int = MOST_WORDS
 ) -> DataFrame:
@@ -205,7 +241,7 @@ def pack(
     names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
     kind = docs.schema["doc_id"].dataType.simpleString()
     encoded = stored(docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids binary"), "tokens")
-    return encoded.mapInArrow(place, PIECES.format(doc_id=kind))
+    return by_rare_tokens(encoded, tokenizer_file).mapInArrow(place, PIECES.format(doc_id=kind))
 
 
 def vocabulary(folder: str | None = None) -> str:

@@ -89,6 +89,23 @@ def test_packing_keeps_every_token_once(docs, texts):
     assert max(filled.values()) <= packing.WINDOW
 
 
+def test_packing_brings_related_documents_of_all_partitions_together(spark):
+    """Each document fills a window, so the next one to start in its last window is its nearest."""
+    def about(topic: int, seed: int) -> str:
+        draw, name = random.Random(seed), random.Random(topic)
+        names = ["".join(name.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(60)]
+        return " ".join(draw.choices(names, k=1200))
+
+    rows = [(i, about(i % 10, i)) for i in range(20)]
+    docs = spark.createDataFrame(rows[:10], "doc_id long, text string").coalesce(1).union(
+        spark.createDataFrame(rows[10:], "doc_id long, text string").coalesce(1)
+    )
+    held = {}
+    for row in packing.pack(docs, packing.vocabulary()).collect():
+        held.setdefault(row["doc_id"], set()).add(row["sequence_id"])
+    assert all(held[i] & held[i + 10] for i in range(10))
+
+
 def test_windows_fill_with_all_related_documents():
     """Sixty short documents share a token with the first; as many others, which share none with it, lie between."""
     related = [np.array([7, 100 + i, 1], np.uint32) for i in range(60)]
