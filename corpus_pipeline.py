@@ -21,8 +21,7 @@ from ledgerline import workspace
 from ledgerline.llm import near_copies, packing, personal_data, quality, toxicity
 from ledgerline.llm.common import documents, labelled_sample, labels, remainder
 
-#: A document is dropped from this toxicity on, or under this quality.
-TOXIC_FROM = 0.5
+#: A document is dropped under this quality.
 GOOD_FROM = 0.5
 #: Python workers serve all stages, so packing remembers fewer words here than on its own.
 PACKING_WORDS = 250_000
@@ -31,7 +30,7 @@ PACKING_WORDS = 250_000
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     learnable = labels(spark, data_dir).where(remainder("doc_id", 4) != 2)
     model = toxicity.train(labelled_sample(docs, learnable, "toxic", toxicity.MOST_LABELLED))
-    return docs.where(toxicity.score(model, "text") < TOXIC_FROM)
+    return docs.where(toxicity.score(model, "text") < toxicity.THRESHOLD)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

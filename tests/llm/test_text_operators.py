@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerline.llm import (
     language, likelihood, near_copies, nearest, packing, personal_data, pieces, quality, spot_signatures, toxicity,
 )
@@ -196,6 +197,14 @@ def test_classifiers_learn_from_labels(spark, operator, word):
     assert all(0 <= r["score"] <= 1 for r in scored)
 
 
+def test_pipeline_drops_all_that_is_called_toxic(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    monkeypatch.setattr(toxicity, "train", lambda sample: None)
+    monkeypatch.setattr(toxicity, "score", lambda model, text: F.col(text).cast("double"))
+    docs = spark.createDataFrame([(1, "0.1"), (2, "0.3"), (3, "0.4"), (4, "0.9")], "doc_id long, text string")
+    assert [row["doc_id"] for row in corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()] == [1]
+
+
 def test_language_by_context(spark):
     rows = [(prose(i), "xx") if i % 2 else (prose(i).replace("a", "ä"), "yy") for i in range(60)]
     model = language.train(spark.createDataFrame(rows[:40], "text string, lang string"))
