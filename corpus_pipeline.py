@@ -41,9 +41,9 @@ def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the lowest id of each group, once. A document without an id has no group."""
-    others = near_copies.link(docs).where("doc_id <> class_id").select("doc_id").distinct()
-    kept = docs.join(others, "doc_id", "left_anti")
-    repeats = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
+    others = near_copies.link(docs).where("doc_id <> class_id").select("doc_id", F.col("text_key").alias("_text")).distinct()
+    kept = docs.withColumn("_text", F.xxhash64("text")).join(others, ["doc_id", "_text"], "left_anti")
+    repeats = Window.partitionBy("doc_id", "_text").orderBy("doc_id")
     return kept.withColumn("_repeat", F.row_number().over(repeats)).where("_repeat = 1").select(docs.columns)
 
 

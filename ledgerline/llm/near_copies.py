@@ -85,8 +85,9 @@ def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bands = (least * PLACES[np.arange(BANDS * ROWS) % ROWS]).reshape(-1, BANDS, ROWS).sum(2) >> np.uint64(33)
             each = iter(bands.astype(np.int32))
             rows = pa.array([next(each) if len(x) else None for x in sets], pa.list_(pa.int32()))
-            ids = batch["doc_id"][part.start : part.stop]
-            yield pa.RecordBatch.from_arrays([ids, pa.array(map(_key, sets), pa.int64()), rows], ["doc_id", "key", "bands"])
+            ids, text_keys = (batch[name][part.start : part.stop] for name in ("doc_id", "text_key"))
+            columns = [ids, text_keys, pa.array(map(_key, sets), pa.int64()), rows]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "key", "bands"])
 
 
 def _linked(sets: list[np.ndarray], split: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -180,10 +181,14 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def link(docs: DataFrame) -> DataFrame:
-    """Each document's class and number of links, as (doc_id, class_id, n_links)."""
+    """Each document's class and number of links, as (doc_id, text_key, class_id, n_links).
+
+    ``text_key`` is the ``xxhash64`` of the text, which tells rows with the same id apart.
+    """
     kind = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text")
-    sketched = stored(docs.mapInArrow(sketch, f"doc_id {kind}, key long, bands array<int>"), "sketches")
+    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    sketched = stored(keyed.mapInArrow(sketch, f"doc_id {kind}, text_key long, key long, bands array<int>"), "sketches")
     texts = sketched.where("key is not null").groupBy("key").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.min("bands").alias("bands")
     )
@@ -221,9 +226,9 @@ def link(docs: DataFrame) -> DataFrame:
         "key", F.coalesce("class_id", "doc_id").alias("class_id"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
     )
     return sketched.join(classes, "key", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+        "doc_id", "text_key", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
 
 
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return link(documents(spark, data_dir))
+    return link(documents(spark, data_dir)).drop("text_key")

@@ -205,6 +205,14 @@ def test_pipeline_drops_all_that_is_called_toxic(spark, tmp_path, monkeypatch):
     assert [row["doc_id"] for row in corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()] == [1]
 
 
+def test_pipeline_keeps_another_text_with_the_id_of_a_copy(spark):
+    copy = prose(1, 200).split()
+    copy[100] = "changed"
+    rows = [(1, prose(1, 200)), (5, " ".join(copy)), (5, prose(2, 200))]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[2]]
+
+
 def test_language_by_context(spark):
     rows = [(prose(i), "xx") if i % 2 else (prose(i).replace("a", "ä"), "yy") for i in range(60)]
     model = language.train(spark.createDataFrame(rows[:40], "text string, lang string"))
