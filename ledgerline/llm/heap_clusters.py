@@ -12,8 +12,8 @@ again. The driver only sees the centroids.
 
 Rows whose vector is null, of another length, or has a null or non-finite component are left out. Repeated rows
 count as often as they stand there, and ties go to the centroid with the smaller number. With fewer vectors than
-centroids, there are as many centroids as vectors; with none, the result is empty. Components of more than 62 bits
-fail the job. Other columns are ignored.
+centroids, there are as many centroids as vectors; with none, the result is empty. Squared
+distances of more than 63 bits fail the job. Other columns are ignored.
 """
 
 import hashlib
