@@ -29,7 +29,7 @@ from ledgerline.operators import warehouse as warehouse_ops
 from ledgerline.plans import feed as _feed
 from ledgerline.plans.defaults import EXAMPLE_LOAD_TIME, EXAMPLE_NOW, EXAMPLE_RUN_DATE
 from ledgerline.schemas import MART_COLUMNS, REVENUE_TYPE, TYPED_ORDER_COLUMNS, TYPED_ORDER_SCHEMA
-from ledgerline.sources import lake, order_csv, tables, warehouse
+from ledgerline.sources import lake, order_csv, tables, versions, warehouse
 from ledgerline.workspace import fresh_folder
 
 
@@ -121,10 +121,41 @@ def clean_landed_date(
 
     A missing folder has no input, like one whose files hold only headers.
     """
-    rows = order_csv.read_landed_date(spark, landed_root, run_date)
+    rows = order_csv.read_landed_dates(spark, landed_root, [run_date])
     return clean_date(spark, rows, run_date, lake_paths, threshold)
 
 
+def clean_landed_dates(
+    spark: SparkSession,
+    landed_root: str,
+    run_dates: list,
+    lake_paths: OrderLake,
+    threshold: float = audit_ops.DEFAULT_REJECT_THRESHOLD,
+) -> list[CleanOutcome]:
+    """Clean the given dates again from all files in their folders, in one job that parses each file once.
+
+    Passing dates get the partitions that a daily run writes. A date that now
+    fails a gate gets both partitions emptied, as its earlier rows are out of date.
+    """
+    tagged = validate.tagged_orders(order_csv.read_landed_dates(spark, landed_root, run_dates)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = {row["date"]: row for row in audit_ops.audit_by_date(tagged).collect()}  # one row per cleaned date
+        outcomes = [_outcome(day, counts.get(day), threshold) for day in run_dates]
+        passing = [day for day, outcome in zip(run_dates, outcomes, strict=True) if outcome.verdict == audit_ops.VERDICT_OK]
+        failing = [day for day in run_dates if day not in passing]
+        rejects = validate.rejected_rows(tagged).select(*QUARANTINE_COLUMNS)
+        if passing:
+            keep = F.col("date").isin(passing)
+            lake.overwrite_dates(dedup.keep_one_per_order(validate.valid_rows(tagged)).where(keep), lake_paths.clean_root)
+            lake.overwrite_dates(rejects.where(keep), lake_paths.quarantine_root)
+        no_rejects = [day for day in passing if counts[day]["rejected"] == 0]
+        lake.empty_dates(rejects, lake_paths.quarantine_root, no_rejects + failing)
+        lake.empty_dates(validate.valid_rows(tagged), lake_paths.clean_root, failing)
+        return outcomes
+    finally:
+        tagged.unpersist()
+
+
 def verify_clean_date(spark: SparkSession, lake_paths: OrderLake, run_date) -> DataFrame:
     """Reread a stored clean partition: one row (date, clean_rows, ok); fails when empty or missing."""
     if not lake.date_exists(spark, lake_paths.clean_root, run_date):
@@ -238,6 +269,14 @@ def rebuild_mart(spark: SparkSession, sales_table: str, mart_table: str, view: s
     return spark.table(mart_table).select(*MART_COLUMNS)
 
 
+def due_dates(spark: SparkSession, sales_table: str, mart_table: str, order_dates: list) -> tuple[list, set]:
+    """Order dates that the mart must compute, given that ``order_dates`` changed, and its partitions without sales."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {mart_table} ({MART_SCHEMA}) USING parquet PARTITIONED BY (order_date)")
+    sold = {(event_date,) for event_date, _ in warehouse.partitions(spark, sales_table)}
+    stored = warehouse.partitions(spark, mart_table)
+    return [day for (day,) in (sold - stored) | {(day,) for day in order_dates}], stored - sold
+
+
 def refresh_mart(
     spark: SparkSession, sales_table: str, mart_table: str, order_dates: list, view: str = "stg_sales"
 ) -> DataFrame:
@@ -250,13 +289,10 @@ def refresh_mart(
     Staging is still published over the whole table as a (lazy) view.
     """
     sales.stage_sales(warehouse.read_sales(spark, sales_table)).createOrReplaceTempView(view)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {mart_table} ({MART_SCHEMA}) USING parquet PARTITIONED BY (order_date)")
-    sold = {(event_date,) for event_date, _ in warehouse.partitions(spark, sales_table)}
-    stored = warehouse.partitions(spark, mart_table)
-    due = [day for (day,) in (sold - stored) | {(day,) for day in order_dates}]
+    due, gone = due_dates(spark, sales_table, mart_table, order_dates)
     fresh = marts.daily_store_sales(sales.stage_sales(warehouse.read_sales_on(spark, sales_table, due)))
     warehouse.overwrite_partitions(fresh.select(*spark.table(mart_table).columns), mart_table, "order_date")
-    warehouse.drop_partitions(spark, mart_table, stored - sold)
+    warehouse.drop_partitions(spark, mart_table, gone)
     return spark.table(mart_table).select(*MART_COLUMNS)
 
 
@@ -289,12 +325,14 @@ class Warehouse:
 def publish_mart(spark: SparkSession, wh: Warehouse, touched: list) -> DataFrame:
     """Refresh the mart for the order dates that a load touched, then test it as stored.
 
-    Untouched dates passed their tests on earlier runs, so staged rows are
-    tested where they changed and the (small) mart in full.
+    Staged rows are tested for every date whose mart rows this run computed, so
+    a first run tests all of them; other dates passed on earlier runs. The
+    (small) mart is tested in full.
     """
-    mart = refresh_mart(spark, wh.sales, wh.mart, touched)
-    changed = sales.stage_sales(warehouse.read_sales_on(spark, wh.sales, touched))
-    quality.raise_on_failed_checks(quality.mart_checks(changed, mart))
+    due, _ = due_dates(spark, wh.sales, wh.mart, touched)
+    mart = refresh_mart(spark, wh.sales, wh.mart, due)
+    published = sales.stage_sales(warehouse.read_sales_on(spark, wh.sales, due))
+    quality.raise_on_failed_checks(quality.mart_checks(published, mart))
     return mart
 
 
@@ -335,8 +373,8 @@ def nightly_run(
     """Clean, verify, load, stage, refresh and test the mart for one date.
 
     Any failure stops the run; a failed data test raises after the mart is
-    published. Staged rows are tested on the dates the load changed, the mart
-    in full. Freshness is only reported, as a warning.
+    published. Staged rows are tested on all dates that the run published, the
+    mart in full. Freshness is only reported, as a warning.
     """
     clean_date(spark, rows, run_date, lake_paths)
     verify_clean_date(spark, lake_paths, run_date)
@@ -479,19 +517,21 @@ def _warehouse_from_table(spark: SparkSession, data_dir: str) -> Warehouse:
 def load_sales_day(
     spark: SparkSession, data_dir: str, run_date=EXAMPLE_RUN_DATE, load_time=EXAMPLE_LOAD_TIME
 ) -> DataFrame:
-    """Clean one date and replace its rows in the warehouse sales table; the table after the load.
+    """Clean one date and replace its rows in the sales table in one step; the table after the load.
 
     When the date fails a gate there are no clean rows, the load is refused and
     the table is returned unchanged.
     """
     paths = OrderLake.fresh(spark)
-    wh = _warehouse_from_table(spark, data_dir)
+    table = versions.VersionedSales(spark, fresh_folder(spark, "sales-versions"))
+    table.start(tables.warehouse_sales(spark, data_dir))
     try:
         clean_date(spark, tables.order_rows(spark, data_dir), run_date, paths)
     except GateFailure:
-        return warehouse.read_sales(spark, wh.sales)
-    load_date(spark, paths, run_date, wh.sales, load_time)
-    return warehouse.read_sales(spark, wh.sales)
+        return table.read()
+    clean = lake.read_date(spark, paths.clean_root, run_date)
+    table.replace_dates(sales.shape_sales(clean, load_time, keep=(F.col("date").alias(warehouse.RUN_DATE),)), [run_date])
+    return table.read()
 
 
 def nightly_orders_run(
