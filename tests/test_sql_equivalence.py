@@ -2,7 +2,9 @@
 
 import pytest
 
-from ledgerline.plans import daily, feed, lake_jobs, landing_reports, sample_reports, warehouse_reports
+from ledgerline.plans import (
+    daily, feed, lake_jobs, landing_reports, products, sample_reports, trends, warehouse_reports,
+)
 from tests.compare import assert_same, duck_rows, spark_rows
 from tests.conftest import data_dir, data_root, duck_for
 
@@ -52,6 +54,11 @@ CASES = [
     (feed.orders_lost_to_rejects, feed.ORDERS_LOST_TO_REJECTS_SQL),
     (feed.customer_weekly_retention, feed.CUSTOMER_WEEKLY_RETENTION_SQL),
     (landing_reports.nightly_run_replay, landing_reports.NIGHTLY_RUN_REPLAY_SQL),
+    (products.load_product_dimension, products.PRODUCT_DIMENSION_SQL),
+    (trends.order_feed_profile, trends.ORDER_FEED_PROFILE_SQL),
+    (trends.rolling_active_customers_by_store, trends.ROLLING_ACTIVE_CUSTOMERS_SQL),
+    (trends.reject_rule_shifts_by_date, trends.REJECT_RULE_SHIFTS_SQL),
+    (trends.mart_restatements_by_store, trends.MART_RESTATEMENTS_SQL),
 ]
 
 ORDERED = {warehouse_reports.mart_preview}
