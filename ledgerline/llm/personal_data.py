@@ -28,6 +28,7 @@ DISCLOSURE = 0.5
 INFORMATION = 0.5
 LEAST_TEXTS = 3
 TERM = r"\p{L}{3,}+"
+NO_TERM_BEFORE, NO_TERM_AFTER = r"(?<!\p{L})", r"(?!\p{L})"
 TERM_KIND = "term"
 
 MATCHES = "array<struct<start:int,end:int,value:string>>"
@@ -125,25 +126,44 @@ def groups(entity: Column) -> Column:
     return named
 
 
-def revealing_terms(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs of group and term where the term discloses the group.
+def recurring_groups(texts: DataFrame) -> DataFrame:
+    """The groups that enough different texts have to judge a term by, with the number of their documents."""
+    grouped = texts.select("copies", F.explode("groups").alias("group"))
+    sizes = grouped.groupBy("group").agg(F.sum("copies").alias("size"), F.count("*").alias("texts"))
+    return sizes.where(F.col("texts") >= LEAST_TEXTS).drop("texts")
+
+
+def likely_terms(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Terms that could disclose some group, with the number of documents that have them.
+
+    No group has more of a term's documents than all texts with an entity together. So a term falls out here if
+    these are too few, before it is paired with any group.
+    """
+    nothing = F.lit(0).cast("long")
+    counts = docs.select(F.explode(words(F.col("text"))).alias("term"), F.lit(1).cast("long").alias("seen"), nothing.alias("held"), nothing.alias("texts"))
+    counts = counts.union(texts.select(F.explode("terms"), nothing, "copies", F.lit(1)))
+    counts = counts.union(texts.select(F.explode("inside"), -F.col("copies"), nothing, nothing))
+    counts = counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("seen", "held", "texts")))
+    return counts.where((F.col("texts") >= LEAST_TEXTS) & (F.col("held") >= DISCLOSURE * F.col("seen"))).select("term", "seen")
+
+
+def disclosed(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """For each text, the ``sensitive`` terms that disclose one of its groups.
 
     ``texts`` has each different text with an entity once, with its ``copies``, the ``groups`` of its entities, its
     ``terms``, and as ``inside`` those that stand only within an entity and so do not count as seen.
     """
-    grouped = texts.select("copies", "terms", F.explode("groups").alias("group"))
-    sizes = grouped.groupBy("group").agg(F.sum("copies").alias("size"), F.count("*").alias("texts"))
-    sizes = sizes.where(F.col("texts") >= LEAST_TEXTS).drop("texts")
-    pairs = grouped.select("copies", "group", F.explode("terms").alias("term")).groupBy("group", "term").agg(
-        F.sum("copies").alias("together"), F.count("*").alias("texts")
-    )
-    pairs = stored(pairs.where(F.col("texts") >= LEAST_TEXTS), "group-terms")
-    seen = docs.select(F.explode(words(F.col("text"))).alias("term"), F.lit(1).cast("long").alias("times"))
-    seen = seen.union(texts.select(F.explode("inside"), -F.col("copies"))).groupBy("term").agg(F.sum("times").alias("seen"))
-    likely = stored(pairs.join(seen, "term").where(F.col("together") >= DISCLOSURE * F.col("seen")), "likely-terms")
+    sizes, likely = stored(recurring_groups(texts), "groups"), stored(likely_terms(docs, texts), "likely-terms")
+    groups = texts.select("text_key", "copies", F.explode("groups").alias("group")).join(sizes, "group", "left_semi")
+    terms = texts.select("text_key", F.explode("terms").alias("term")).join(likely, "term", "left_semi")
+    pairs = stored(groups.join(terms, "text_key"), "group-terms")
+    together = pairs.groupBy("group", "term").agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
+    together = together.where(F.col("texts") >= LEAST_TEXTS).join(likely, "term").join(sizes, "group")
     usual = F.col("size") / F.lit(float(docs.count()))
     known = (F.col("together") + usual) / (F.col("seen") + 1)
-    return likely.join(sizes, "group").where(F.log(known / usual) >= -INFORMATION * F.log(usual)).where(usual < 1).select("group", "term")
+    informs = F.log(known / usual) >= -INFORMATION * F.log(usual)
+    revealing = together.where((F.col("together") >= DISCLOSURE * F.col("seen")) & informs & (usual < 1)).select("group", "term")
+    return pairs.join(revealing, ["group", "term"], "left_semi").groupBy("text_key").agg(F.collect_set("term").alias("sensitive"))
 
 
 def findings(docs: DataFrame) -> DataFrame:
@@ -161,14 +181,11 @@ def findings(docs: DataFrame) -> DataFrame:
         words(F.col("rest")).alias("terms"), F.array_except(words(values), words(F.col("rest"))).alias("inside"),
     )
     texts = stored(texts, "entity-texts")
-    revealing = stored(revealing_terms(docs, texts), "revealing-terms")
-    held = texts.select("text_key", "terms", F.explode("groups").alias("group")).select("text_key", "group", F.explode("terms").alias("term"))
-    sensitive = held.join(revealing, ["group", "term"]).groupBy("text_key").agg(F.collect_set("term").alias("sensitive"))
     written = F.array_distinct(F.regexp_extract_all("rest", F.lit(TERM), F.lit(0)))
     written = F.filter(written, lambda word: F.array_contains("sensitive", F.lower(word)))
-    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(written, "|"), F.lit(r")(?!\p{L})"))
+    pattern = F.concat(F.lit(NO_TERM_BEFORE + "(?:"), F.array_join(written, "|"), F.lit(")" + NO_TERM_AFTER))
     places = F.transform(located(F.col("rest"), F.col("pattern")), lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end")))
-    terms = texts.join(sensitive, "text_key").select("text_key", "rest", pattern.alias("pattern")).select("text_key", places.alias("terms"))
+    terms = texts.join(disclosed(docs, texts), "text_key").select("text_key", "rest", pattern.alias("pattern")).select("text_key", places.alias("terms"))
     return found.drop("rest").join(stored(terms, "sensitive-terms"), "text_key", "left")
 
 
