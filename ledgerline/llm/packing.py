@@ -12,15 +12,17 @@ others, and ties between neighbours go to the earlier document. Other columns ar
 """
 
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import as_bytes, blocks, documents, stored
+from ledgerline.llm.common import blocks, documents, stored
 
 WINDOW = 2048
 SHARD_TOKENS = 2_000_000
@@ -28,6 +30,8 @@ END_ID = 1
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Rarest shared tokens of a document that say where it is sorted.
 SORT_TOKENS = 3
+#: New words that the tokenizer gets as one text.
+JOINED_WORDS = 1000
 #: Words whose tokens a Python worker remembers.
 MOST_WORDS = 1_200_000
 
@@ -41,7 +45,8 @@ class WordTokenizer:
 
     White space is never part of a token of these vocabularies, so the tokens of a text are those of its
     words. The tokenizer lowers letters and starts a new token at a comma or full stop that follows a
-    letter, so ``Word,`` is ``word`` and then ``,``.
+    letter, so ``Word,`` is ``word`` and then ``,``. A text that spells out a special token goes to the
+    tokenizer as a whole.
     """
 
     def __init__(self, path: str):
@@ -49,38 +54,55 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.words: dict[bytes, bytes] = {}
+        self.words: dict[str, bytes] = {}
+        special = [re.escape(token.content.lower()) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = "|".join(special) or r"\z\A."
         vocabulary = self.tokenizer.get_vocab()
         self.ending = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ending[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.stored_type = np.uint16 if len(self.ending) <= 1 << 16 else np.uint32
+        self.stored_type = np.dtype(np.uint16 if len(self.ending) <= 1 << 16 else np.uint32)
 
-    def _learn(self, words: set[bytes]) -> None:
-        """Encode new words. Plain words go together in one text, where each ends with an ending token."""
-        plain = [w for w in words if w.decode("utf-8", "replace").isalpha()]
-        ids = self._encode([b" ".join(plain)])[0]
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words. Plain words go together in texts, where each ends with an ending token."""
+        plain = [w for w in words if w.isalpha()]
+        joined = [" ".join(plain[i : i + JOINED_WORDS]) for i in range(0, len(plain), JOINED_WORDS)]
+        ids = np.concatenate([np.zeros(0, self.stored_type), *self._encode(joined)])
         ends = np.flatnonzero(self.ending[ids]) + 1
         if len(ends) == len(plain):
-            raw, cuts = ids.tobytes(), [0, *(4 * ends).tolist()]
+            raw, cuts = ids.tobytes(), [0, *(ids.itemsize * ends).tolist()]
             self.words.update((w, raw[a:b]) for w, a, b in zip(plain, cuts, cuts[1:], strict=False))
             words = words.difference(plain)
         rest = list(words)
         self.words.update((w, x.tobytes()) for w, x in zip(rest, self._encode(rest), strict=True))
 
-    def _encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        texts = [text.decode("utf-8", "replace") for text in texts]
-        return [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, self.stored_type) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, texts: list[bytes], most_words: int = MOST_WORDS) -> list[np.ndarray]:
+    def encode(self, texts: pa.Array, most_words: int = MOST_WORDS) -> pa.Array:
+        """The tokens of each text, as little-endian integers of ``stored_type``."""
         if len(self.words) > most_words:
             self.words.clear()
-        docs = [text.lower().split() for text in texts]
-        new = set().union(*docs).difference(self.words)
-        marked = {w for w in new if w[-1] in b",." and w[-2:-1].isalpha()}
-        self._learn((new - marked).union((w[:-1] for w in marked), (b",", b".")).difference(self.words))
+        lowered = pc.ascii_lower(texts)
+        docs = pc.ascii_split_whitespace(lowered)
+        found = docs.flatten().dictionary_encode()
+        words = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = set(words).difference(self.words)
+        marked = {w for w in new if w[-1:] in (",", ".") and w[-2:-1].isalpha()}
+        self._learn((new - marked).union((w[:-1] for w in marked), (",", ".")).difference(self.words))
         self.words.update({w: self.words[w[:-1]] + self.words[w[-1:]] for w in marked})
-        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.uint32) for words in docs]
+
+        tokens = list(map(self.words.__getitem__, words))
+        sizes, word = np.fromiter(map(len, tokens), np.int64, len(tokens)) // self.stored_type.itemsize, found.indices.to_numpy()
+        ends, starts, lengths = np.cumsum(sizes[word]), np.cumsum(sizes) - sizes, sizes[word]
+        at = np.arange(lengths.sum()) + np.repeat(starts[word] - ends + lengths, lengths)
+        ids = np.frombuffer(b"".join(tokens), self.stored_type)[at]
+        bounds = np.concatenate([[0], ends])[docs.offsets.to_numpy() - docs.offsets[0].as_py()] * self.stored_type.itemsize
+        encoded = pa.Array.from_buffers(pa.large_binary(), len(docs), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
+        special = pc.match_substring_regex(lowered, self.special)
+        if pc.any(special).as_py():
+            whole = [x.tobytes() for x in self._encode(texts.filter(special).to_pylist())]
+            encoded = pc.replace_with_mask(encoded, special, pa.array(whole, pa.large_binary()))
+        return encoded.cast(pa.binary())
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
@@ -200,10 +222,11 @@ def pack(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = tokenizer(tokenizer_file)
         for batch in batches:
-            texts = as_bytes(batch["text"])
-            for part in blocks(map(len, texts)):
-                ids = [x.astype(words.stored_type).tobytes() for x in words.encode(texts[part], most_words)]
-                yield pa.RecordBatch.from_arrays([batch["doc_id"][part.start : part.stop], pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            texts = batch["text"].fill_null("")
+            for part in blocks(pc.binary_length(texts).to_pylist()):
+                start, size = part.start, part.stop - part.start
+                ids = words.encode(texts.slice(start, size), most_words)
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(start, size), ids], ["doc_id", "ids"])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stored_type, end = tokenizer(tokenizer_file).stored_type, np.array([end_id], np.uint32)
