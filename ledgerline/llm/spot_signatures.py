@@ -7,8 +7,8 @@ an empty one, has a single signature made of the whole text; equal texts therefo
 fingerprints. A null text is empty.
 
 Two sets are compared by their Jaccard similarity. It cannot exceed the ratio of the smaller to the larger
-set, so sets are put into bands by length and only those of the same or neighbouring bands are compared;
-all others have similarity 0, as has any pair below ``LEAST``.
+set, so sets can be dealt into bands by length: those whose bands differ by more than one have a similarity under
+``LEAST``, and a search for similar texts need not compare them. A pair that is compared gets its exact similarity.
 """
 
 import math
@@ -47,21 +47,21 @@ def length_band(found: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Jaccard similarity of two signature sets, 0 where their lengths rule out ``LEAST``."""
+    """Exact Jaccard similarity of two signature sets."""
     common = F.size(F.array_intersect(a, b))
-    exact = common / (F.size(a) + F.size(b) - common)
-    return F.when((F.abs(length_band(a) - length_band(b)) <= 1) & (exact >= LEAST), exact).otherwise(0.0)
+    return common / (F.size(a) + F.size(b) - common)
 
 
 def fingerprint(found: Column) -> Column:
     return F.concat_ws(" ", F.transform(found, lambda x: F.lower(F.hex(x))))
 
 
-def with_following(docs: DataFrame, columns: list[str]) -> DataFrame:
+def with_following(docs: DataFrame, columns: list[str], derived: dict[str, Column]) -> DataFrame:
     """Add a struct ``following`` with ``columns`` of the next row by falling ``doc_id``; the last row gets the first.
 
     Rows are dealt into ranges of ids, and every range is put in order by a task of its own. Only the first
-    row of each range is then needed for the last row of the range before it.
+    row of each range is then needed for the last row of the range before it. ``derived`` columns are added to
+    the rows that are used, and can be among ``columns``.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = [i / parts for i in range(1, parts)] or [0.5]
@@ -69,20 +69,19 @@ def with_following(docs: DataFrame, columns: list[str]) -> DataFrame:
     below = F.filter(F.lit(sorted(set(bounds))), lambda b: b < F.col("doc_id")) if bounds else F.array()
     ranged = docs.withColumn("range", F.size(below))
     falling = Window.partitionBy("range").orderBy(F.desc("doc_id"))
-    ordered = ranged.withColumn("following", F.lead(F.struct(*columns)).over(falling))
+    ordered = ranged.withColumns(derived).withColumn("following", F.lead(F.struct(*columns)).over(falling))
     heads = ranged.groupBy("range").agg(F.max("doc_id").alias("doc_id")).collect()
     heads = sorted((row["range"], row["doc_id"]) for row in heads)
     after = [(part, heads[i - 1][1]) for i, (part, _) in enumerate(heads)]
     after = docs.sparkSession.createDataFrame(after, "range int, doc_id long")
-    after = docs.join(F.broadcast(after), "doc_id").groupBy("range").agg(F.first(F.struct(*columns)).alias("head"))
+    after = docs.join(F.broadcast(after), "doc_id").withColumns(derived).groupBy("range").agg(F.first(F.struct(*columns)).alias("head"))
     return ordered.join(after, "range", "left").withColumn("following", F.coalesce("following", "head")).drop("head", "range")
 
 
 def fingerprint_edits(docs: DataFrame) -> DataFrame:
     """Fingerprint each text, and the text with its second half replaced by the start of the next document."""
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = docs.withColumn("found", signatures(F.col("text")))
-    docs = with_following(docs, ["text", "found"]).withColumn("n_chars", F.length("text").cast("long"))
+    docs = with_following(docs, ["text", "found"], {"found": signatures(F.col("text"))}).withColumn("n_chars", F.length("text").cast("long"))
     half = F.floor(F.col("n_chars") / 2).cast("int")
     edited = F.concat(F.left("text", F.col("n_chars").cast("int") - half), F.left("following.text", half))
     docs = docs.select("doc_id", "n_chars", "found", F.col("following.found").alias("next_found"), edited.alias("edited"))

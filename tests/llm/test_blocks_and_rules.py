@@ -11,7 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from ledgerline.llm import heap_clusters, line_rules, packing, ranked_search
+from ledgerline.llm import heap_clusters, line_rules, packing, ranked_search, spot_signatures
 from tests.llm.test_text_operators import ODD, SCHEMA, prose
 
 MENU = "Home | Shop | Boots | Tents | Contact"
@@ -149,3 +149,18 @@ def test_special_tokens_are_encoded_like_the_library(docs):
     some = ["a <|endoftext|> Bc.", "<|STARTOFTEXT|> d,", "", "plain, words."]
     ids = [np.frombuffer(x, words.stored_type).tolist() for x in words.encode(pa.array(some)).to_pylist()]
     assert ids == [words.tokenizer.encode(text, add_special_tokens=False).ids for text in some]
+
+
+def test_likeness_is_the_exact_share_of_common_signatures(docs):
+    rows = sorted(spot_signatures.fingerprint_edits(docs).collect(), key=lambda row: -row["doc_id"])
+    sets = [set(row["fingerprint"].split()) for row in rows]
+    for row, own, following in zip(rows, sets, sets[1:] + sets[:1], strict=True):
+        edited = set(row["edited_fingerprint"].split())
+        assert row["near_edited"] == len(own & edited) / len(own | edited)
+        if row["doc_id"] != 3 and row["doc_id"] != 4:  # a repeated id has no fixed place next to its twin
+            assert row["near_next"] == len(own & following) / len(own | following)
+
+
+def test_small_likeness_is_not_rounded_down(spark):
+    sets = spark.createDataFrame([(list(range(100)), list(range(99, 199)))], "a array<int>, b array<int>")
+    assert sets.select(spot_signatures.likeness(sets["a"], sets["b"])).first()[0] == 1 / 199
