@@ -117,7 +117,14 @@ def verify(
 
     ``split`` divides two blocks of a large bucket. A pair that met in an earlier band is left to that band.
     """
-    met = lambda a, b: (bands[a, :band] == bands[b, :band]).any(-1)
+
+    def met(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        # Band by band, as a block of near copies has millions of pairs.
+        before = np.zeros(len(a), bool)
+        for values in bands.T[:band]:
+            before |= values[a] == values[b]
+        return before
+
     if len(keys) <= 64:
         a, b = np.triu_indices(len(keys), 1)
         if met(a, b).all():
