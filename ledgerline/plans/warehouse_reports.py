@@ -5,6 +5,8 @@ state the same results in plain SQL over the input tables; the tests run them
 with DuckDB and compare.
 """
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -167,9 +169,18 @@ def negative_revenue_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five data tests with their failing row counts."""
-    lines = staged(spark, data_dir)
-    return quality.mart_checks(lines, marts.daily_store_sales(lines))
+    """The five data tests with their failing row counts, run against the mart as published.
+
+    A failed test is warned of by name; the mart and the counts stay available.
+    """
+    lines, wh = staged(spark, data_dir), Warehouse.fresh(spark)
+    warehouse.replace_table(spark, marts.daily_store_sales(lines), wh.mart)
+    checks = quality.mart_checks(lines, spark.table(wh.mart))
+    results = checks.collect()  # five rows
+    failed = [row["check_name"] for row in results if not row["passed"]]
+    if failed:
+        warnings.warn(f"data tests failed: {', '.join(failed)}")
+    return spark.createDataFrame(results, checks.schema)
 
 
 def source_freshness(spark: SparkSession, data_dir: str, now=EXAMPLE_NOW) -> DataFrame:

@@ -1,10 +1,12 @@
 """Approximate reports stay within their error bounds; segments and forecasts are well formed."""
 
+import datetime
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators import estimates
+from ledgerline.operators import analytics, estimates
 from ledgerline.plans import estimates as reports
 from ledgerline.plans import feed, warehouse_reports
 from tests.compare import duck_rows
@@ -126,3 +128,24 @@ def test_forecast_covers_the_next_week_per_store(spark):
         days = sorted(r["forecast_date"] for r in rows)
         assert len(days) == 7 and (days[-1] - days[0]).days == 6
         assert all(r["revenue_forecast"] >= 0 for r in rows)
+
+
+def test_forecast_goes_on_with_a_trend(spark):
+    """Revenues made up for the test: one store gains 3 a day, one has a single day."""
+    start = datetime.date(2026, 7, 6)
+    days = [start + datetime.timedelta(n) for n in range(35)]
+    history = [("S01", day, 100.0 + 3 * n) for n, day in enumerate(days[:28])] + [("S02", start, 50.0)]
+    got = analytics.forecast_revenue(spark.createDataFrame(history, "store_id string, order_date date, revenue double")).collect()
+    rising = {row["forecast_date"]: row["revenue_forecast"] for row in got if row["store_id"] == "S01"}
+    assert rising == {day: pytest.approx(100 + 3 * n) for n, day in enumerate(days) if n >= 28}
+    assert {row["revenue_forecast"] for row in got if row["store_id"] == "S02"} == {50.0}
+
+
+def test_sampled_revenue_is_near_the_exact_one(spark):
+    """40,000 lines made up for the test, equal in all but their load."""
+    lines = spark.range(40_000).selectExpr(
+        "id AS processed_at", "DATE'2026-07-01' AS order_date", "CAST(10 AS DECIMAL(12,2)) AS line_amount"
+    )
+    row = estimates.sampled_revenue_by_date(lines, 0.05, 3).first()
+    assert row["revenue_estimate"] == pytest.approx(400_000, rel=0.1)
+    assert row["revenue_estimate"] == pytest.approx(row["sampled_rows"] * 200)

@@ -55,6 +55,7 @@ CASES = [
     (feed.customer_weekly_retention, feed.CUSTOMER_WEEKLY_RETENTION_SQL),
     (landing_reports.nightly_run_replay, landing_reports.NIGHTLY_RUN_REPLAY_SQL),
     (products.load_product_dimension, products.PRODUCT_DIMENSION_SQL),
+    (products.products_bought_by_same_customers, products.PRODUCTS_BOUGHT_BY_SAME_CUSTOMERS_SQL),
     (trends.order_feed_profile, trends.ORDER_FEED_PROFILE_SQL),
     (trends.rolling_active_customers_by_store, trends.ROLLING_ACTIVE_CUSTOMERS_SQL),
     (trends.reject_rule_shifts_by_date, trends.REJECT_RULE_SHIFTS_SQL),
