@@ -176,6 +176,16 @@ def related_order(docs: list[np.ndarray], room: int, window: int = WINDOW) -> li
     return order
 
 
+def lowest(ranks: np.ndarray, lengths: np.ndarray, none: int) -> np.ndarray:
+    """The ``SORT_TOKENS`` lowest different ranks of each run, in order; ``none`` where it has fewer. Changes ``ranks``."""
+    found, full = np.full((len(lengths), SORT_TOKENS), none, np.int32), lengths > 0
+    starts = (np.cumsum(lengths) - lengths)[full]
+    for k in range(SORT_TOKENS if len(starts) else 0):
+        found[full, k] = np.minimum.reduceat(ranks, starts)
+        ranks[ranks == np.repeat(found[:, k], lengths)] = none
+    return found
+
+
 def by_rare_tokens(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """Sort documents over all tasks by the rarest tokens that at least two of them hold.
 
@@ -201,8 +211,15 @@ def by_rare_tokens(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     def rarest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         (rank, none), stored_type = held.value, tokenizer(tokenizer_file).stored_type
         for batch in batches:
-            ranks = (np.unique(rank.take(np.frombuffer(ids, stored_type), mode="clip")) for ids in batch.to_pylist())
-            yield pa.array([x[x < none][:SORT_TOKENS] for x in ranks], pa.list_(pa.int32()))
+            encoded = batch.to_pylist()
+            least = [np.zeros((0, SORT_TOKENS), np.int32)]
+            for part in blocks(map(len, encoded)):
+                lengths = np.fromiter(map(len, encoded[part]), np.int64) // stored_type.itemsize
+                ranks = rank.take(np.frombuffer(b"".join(encoded[part]), stored_type), mode="clip")
+                least.append(lowest(ranks, lengths, none))
+            found = np.concatenate(least)
+            ends = np.concatenate([[0], np.cumsum((found < none).sum(1))])
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found[found < none]))
 
     order = ["rarest", "place"]
     placed = encoded.withColumns({"rarest": rarest("ids"), "place": F.monotonically_increasing_id()})

@@ -107,6 +107,16 @@ def test_packing_brings_related_documents_of_all_partitions_together(spark):
     assert all(held[i] & held[i + 10] for i in range(10))
 
 
+def test_lowest_ranks_of_each_document():
+    draw = np.random.default_rng(2)
+    docs = [draw.integers(0, 9, n).astype(np.int32) for n in (0, 1, 4, 0, 30, 2, 0)]
+    got = packing.lowest(np.concatenate(docs), np.array([len(x) for x in docs]), 8)
+    want = [[*np.unique(x[x < 8])[: packing.SORT_TOKENS], 8, 8, 8][: packing.SORT_TOKENS] for x in docs]
+    # A rank of ``none`` or more stands for a token that no other document holds.
+    assert np.minimum(got, 8).tolist() == np.array(want).tolist()
+    assert packing.lowest(np.zeros(0, np.int32), np.zeros(0, np.int64), 8).shape == (0, packing.SORT_TOKENS)
+
+
 def test_windows_fill_with_all_related_documents():
     """Sixty short documents share a token with the first; as many others, which share none with it, lie between."""
     related = [np.array([7, 100 + i, 1], np.uint32) for i in range(60)]
