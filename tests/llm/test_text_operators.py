@@ -240,3 +240,17 @@ def test_empty_tables_give_empty_results(empty):
         empty.select(language.predict(language.train(empty), "text")),
     ]
     assert [df.count() for df in results] == [0] * len(results)
+
+
+def test_pipeline_packs_each_kept_text_once_and_whole(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    texts = {row["doc_id"]: row["text"] for row in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    pieces, filled, next_start = corpus_pipeline.run(spark, folder).orderBy("doc_id", "start").collect(), Counter(), Counter()
+    for row in pieces:
+        assert row["start"] == next_start[row["doc_id"]]
+        next_start[row["doc_id"]] += row["length"]
+        filled[row["sequence_id"]] += row["length"]
+    assert dict(next_start) == {row["doc_id"]: row["doc_tokens"] for row in pieces}
+    assert max(filled.values()) <= packing.WINDOW
+    kept = [texts[doc_id] for doc_id in next_start]
+    assert len(texts) / 4 < len(kept) < len(texts) and len(set(kept)) == len(kept)
