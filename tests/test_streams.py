@@ -3,6 +3,8 @@
 All orders here are made up for the tests.
 """
 
+import re
+
 import pytest
 
 from ledgerline.plans import daily, feed
@@ -85,3 +87,15 @@ def test_store_mart_starts_with_only_undated_sales(spark):
         feeds.daily_store_sales_stream(spark, f"{base}/sales", f"{base}/received", f"{base}/mart", f"{base}/checkpoint")
     want = marts.daily_store_sales(sales.stage_sales(spark.createDataFrame(sum(waves, []), SALES_SCHEMA)))
     assert_same(spark_rows(feeds.read_mart(spark, f"{base}/mart")), spark_rows(want))
+
+
+@pytest.mark.parametrize(("slice_rows", "shuffles"), [(1000, 1), (7, 1), (1, 2)])
+def test_dates_are_cleaned_and_gathered_in_one_shuffle(spark, slice_rows, shuffles):
+    """Only a date with more copies than a slice has rows needs another shuffle."""
+    tagged = feed.validate.tagged_orders(rows_of(spark, FIRST + LATE + REJECTS))
+    audits = feed.audit_ops.audit_by_date(tagged).where("date = '2026-07-01'").collect()
+    clean = daily.clean_audited_dates(tagged, audits, slice_rows)
+    plan = clean._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"(?<!Broadcast)Exchange ", plan)) == shuffles
+    want = daily.dedup.keep_one_per_order(feed.validate.valid_rows(tagged)).where("date = '2026-07-01'")
+    assert_same(spark_rows(clean), spark_rows(want))
