@@ -6,6 +6,7 @@ All orders here are made up for the tests.
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.plans import daily, feed
 from ledgerline.schemas import SALES_SCHEMA
@@ -99,3 +100,12 @@ def test_dates_are_cleaned_and_gathered_in_one_shuffle(spark, slice_rows, shuffl
     assert len(re.findall(r"(?<!Broadcast)Exchange ", plan)) == shuffles
     want = daily.dedup.keep_one_per_order(feed.validate.valid_rows(tagged)).where("date = '2026-07-01'")
     assert_same(spark_rows(clean), spark_rows(want))
+
+
+def test_cleaned_dates_are_divided_by_size(spark):
+    """More slices than the session has shuffle partitions get partitions of their own."""
+    tagged = feed.validate.tagged_orders(rows_of(spark, [order(f"a{i}", 1 + i % 2) for i in range(800)]))
+    clean = daily.clean_audited_dates(tagged, feed.audit_ops.audit_by_date(tagged).collect(), slice_rows=10)
+    sizes = [row["count"] for row in clean.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 800
+    assert max(sizes) < 800 / 8
