@@ -13,7 +13,9 @@ others, and ties between neighbours go to the earlier document. Other columns ar
 
 import os
 import re
+import string
 from collections.abc import Iterator
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +33,19 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 #: Rarest shared tokens of a document that say where it is sorted.
 SORT_TOKENS = 3
 #: New words that the tokenizer gets as one text.
-JOINED_WORDS = 1000
+JOINED_WORDS = 200
+#: Marks that end a word's last token; an apostrophe can begin one with letters.
+MARKS = string.punctuation.replace("'", "")
+#: Bytes of text whose words are looked up together.
+ENCODED_BYTES = 4_000_000
 #: Words whose tokens a Python worker remembers.
 MOST_WORDS = 1_200_000
+#: Parts of 1 in which a token's weight is counted.
+WEIGHT_UNITS = 1 << 28
+#: A token is common if more than one in so many documents of a shard hold it.
+COMMON_SHARE = 8
+#: Documents of a shard whose common tokens are compared for all pairs at once.
+MOST_PAIRED = 2500
 
 PIECES = (
     "doc_id {doc_id}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -44,9 +56,9 @@ class WordTokenizer:
     """Encodes texts word by word and remembers the words.
 
     White space is never part of a token of these vocabularies, so the tokens of a text are those of its
-    words. The tokenizer lowers letters and starts a new token at a comma or full stop that follows a
-    letter, so ``Word,`` is ``word`` and then ``,``. A text that spells out a special token goes to the
-    tokenizer as a whole.
+    words. The tokenizer lowers letters and starts a new token at a punctuation mark that follows a letter,
+    so ``Word...`` is ``word`` and then ``...``. A text that spells out a special token goes to the tokenizer
+    as a whole.
     """
 
     def __init__(self, path: str):
@@ -86,12 +98,15 @@ class WordTokenizer:
         docs = pc.ascii_split_whitespace(lowered)
         found = docs.flatten().dictionary_encode()
         words = found.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = set(words).difference(self.words)
-        marked = {w for w in new if w[-1:] in (",", ".") and w[-2:-1].isalpha()}
-        self._learn((new - marked).union((w[:-1] for w in marked), (",", ".")).difference(self.words))
-        self.words.update({w: self.words[w[:-1]] + self.words[w[-1:]] for w in marked})
-
-        tokens = list(map(self.words.__getitem__, words))
+        tokens = list(map(self.words.get, words))
+        new = {w for w, known in zip(words, tokens, strict=True) if known is None}
+        if new:
+            marked = {w: len(w.rstrip(MARKS)) for w in new if w[-1:] in MARKS}
+            marked = {w: end for w, end in marked.items() if normalize("NFC", w[end - 1 : end]).lower().isalpha()}
+            parts = {part for w, end in marked.items() for part in (w[:end], w[end:])}
+            self._learn(new.difference(marked).union(parts).difference(self.words))
+            self.words.update({w: self.words[w[:end]] + self.words[w[end:]] for w, end in marked.items()})
+            tokens = [self.words[w] if known is None else known for w, known in zip(words, tokens, strict=True)]
         sizes, word = np.fromiter(map(len, tokens), np.int64, len(tokens)) // self.stored_type.itemsize, found.indices.to_numpy()
         ends, starts, lengths = np.cumsum(sizes[word]), np.cumsum(sizes) - sizes, sizes[word]
         at = np.arange(lengths.sum()) + np.repeat(starts[word] - ends + lengths, lengths)
@@ -116,28 +131,47 @@ def tokenizer(path: str) -> WordTokenizer:
 
 
 class LexicalIndex:
-    """BM25 over a shard's documents, by every token that at least two of them share. End tokens do not count."""
+    """BM25 over a shard's documents, by every token that at least two of them share. End tokens do not count.
+
+    Weights are whole numbers, so that a score does not depend on the order in which they are added. The common
+    tokens are compared for all pairs of documents at once, unless a shard has too many documents for that.
+    """
 
     def __init__(self, docs: list[np.ndarray]):
-        self.docs, self.count = docs, len(docs)
+        self.count = len(docs)
         lengths = np.array([len(x) - 1 for x in docs])
         tokens = np.concatenate([x[:-1] for x in docs]).astype(np.int64)
         key, times = np.unique((tokens << 32) | np.repeat(np.arange(self.count), lengths), return_counts=True)
         held_by = np.bincount(key >> 32)
         shared = held_by[key >> 32] > 1
         key, times = key[shared], times[shared]
-        self.doc, token = key & 0xFFFFFFFF, key >> 32
+        doc, token = key & 0xFFFFFFFF, key >> 32
         rarity = np.log1p((self.count - held_by + 0.5) / (held_by + 0.5))
-        self.weight = rarity[token] * times * 2.2 / (times + 1.2 * (0.25 + 0.75 * lengths[self.doc] / max(lengths.mean(), 1)))
-        self.starts = np.concatenate([[0], np.cumsum(np.where(held_by > 1, held_by, 0))])
+        weight = rarity[token] * times * 2.2 / (times + 1.2 * (0.25 + 0.75 * lengths[doc] / max(lengths.mean(), 1)))
+        weight = np.ceil(weight * WEIGHT_UNITS)
+
+        self.common = None
+        if self.count <= MOST_PAIRED:
+            often = held_by[token] * COMMON_SHARE > self.count
+            row = np.unique(token[often], return_inverse=True)[1]
+            weights = np.zeros((row.max(initial=-1) + 1, self.count))
+            weights[row, doc[often]] = weight[often]
+            self.common = (weights > 0).T.astype(float) @ weights
+            doc, token, weight = doc[~often], token[~often], weight[~often]
+        self.doc, self.weight = doc, weight
+        ends = np.cumsum(np.bincount(token, minlength=1))
+        by_doc = token[np.argsort(doc.astype(np.min_scalar_type(self.count)), kind="stable")]
+        self.first, self.last = np.concatenate([[0], ends])[by_doc], ends[by_doc]
+        self.bounds = np.concatenate([[0], np.cumsum(np.bincount(doc, minlength=self.count))])
 
     def scores(self, seed: int) -> np.ndarray:
         """How near every document is to the seed; 0 without a shared token."""
-        tokens = np.unique(self.docs[seed][:-1])
-        spans = [slice(a, b) for a, b in zip(self.starts[tokens].tolist(), self.starts[tokens + 1].tolist(), strict=True) if a < b]
+        own = slice(self.bounds[seed], self.bounds[seed + 1])
+        spans = list(map(slice, self.first[own].tolist(), self.last[own].tolist()))
+        found = np.zeros(self.count) if self.common is None else self.common[seed]
         if not spans:
-            return np.zeros(self.count)
-        return np.bincount(np.concatenate([self.doc[x] for x in spans]), np.concatenate([self.weight[x] for x in spans]), self.count)
+            return found
+        return found + np.bincount(np.concatenate([self.doc[x] for x in spans]), np.concatenate([self.weight[x] for x in spans]), self.count)
 
 
 def nearest(scores: np.ndarray, most: int) -> list[int]:
@@ -240,7 +274,7 @@ def pack(
         words = tokenizer(tokenizer_file)
         for batch in batches:
             texts = batch["text"].fill_null("")
-            for part in blocks(pc.binary_length(texts).to_pylist()):
+            for part in blocks(pc.binary_length(texts).to_pylist(), ENCODED_BYTES):
                 start, size = part.start, part.stop - part.start
                 ids = words.encode(texts.slice(start, size), most_words)
                 yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(start, size), ids], ["doc_id", "ids"])

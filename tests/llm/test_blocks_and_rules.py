@@ -164,3 +164,13 @@ def test_likeness_is_the_exact_share_of_common_signatures(docs):
 def test_small_likeness_is_not_rounded_down(spark):
     sets = spark.createDataFrame([(list(range(100)), list(range(99, 199)))], "a array<int>, b array<int>")
     assert sets.select(spot_signatures.likeness(sets["a"], sets["b"])).first()[0] == 1 / 199
+
+
+def test_marks_at_the_end_of_words_are_encoded_like_the_library():
+    """The capital dotted I and the Devanagari qa become a letter and a mark, which joins the marks after it."""
+    import pyarrow as pa
+
+    words = packing.tokenizer(packing.vocabulary())
+    some = ["\u0130, a\u0130*** \u0915\u0958. x", "Word$$$ word*** (word) word.,;!? 5a! a5.", "it's. don't... 's. a'. a'' '. .'s", "a_b_ __ -a- \u00df! cafe\u0301."]
+    ids = [np.frombuffer(x, words.stored_type).tolist() for x in words.encode(pa.array(some)).to_pylist()]
+    assert ids == [words.tokenizer.encode(text, add_special_tokens=False).ids for text in some]

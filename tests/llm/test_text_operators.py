@@ -133,6 +133,21 @@ def test_long_documents_are_related_by_any_shared_token():
     assert scores[1] > scores[4] > 0 == scores[2] == scores[3]
 
 
+def test_common_tokens_count_alike_for_all_pairs_and_one_by_one(monkeypatch):
+    """Scores are whole numbers, so both ways give equal ones. The tokens are random."""
+    random = np.random.default_rng(1)
+    docs = [np.append(random.geometric(0.05, random.integers(0, 60)) + 1, 1).astype(np.uint32) for _ in range(80)]
+    paired = packing.LexicalIndex(docs)
+    monkeypatch.setattr(packing, "MOST_PAIRED", 0)
+    single = packing.LexicalIndex(docs)
+    assert len(paired.doc) < len(single.doc) / 2  # most tokens are common
+    for seed, own in enumerate(docs):
+        scores = paired.scores(seed)
+        assert scores.tolist() == single.scores(seed).tolist()
+        related = {d for d, other in enumerate(docs) if set(own[:-1]) & set(other[:-1])}
+        assert {seed, *np.flatnonzero(scores)} == {seed, *related}
+
+
 def test_pieces_match_the_library_and_decode(docs, texts):
     from sentencepiece import SentencePieceProcessor
 
